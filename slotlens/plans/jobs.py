@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from slotlens.operators import analyses as A
 from slotlens.operators import kpis as K
 from slotlens.operators import opportunities as O
+from slotlens.operators import profiling as P
+from slotlens.operators import validation as V
 from slotlens.operators.cleaning import appointments_clean as _clean
 from slotlens.operators.cleaning import dedupe_bookings as _dedupe
 from slotlens.operators.facts import slot_fact as _fact
-from slotlens.sources import parquet
+from slotlens.schemas import APPOINTMENTS_RAW
+from slotlens.sources import catalog, csv, parquet
 from slotlens.sources.workspace import output_folder
 from slotlens.tables import load_tables
 
@@ -174,3 +177,128 @@ def approx_distinct_patients_by_clinic_month(spark: SparkSession, folder: str) -
 
 def wait_time_quantiles_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
     return A.wait_time_quantiles_by_specialty(_clean_of(spark, folder))
+
+
+# Profiling of the raw tables.
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return P.table_row_counts(load_tables(spark, folder))
+
+
+def slot_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    return P.slot_date_range(load_tables(spark, folder).slots)
+
+
+def booking_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    return P.booking_date_range(load_tables(spark, folder).appointments_raw)
+
+
+def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return P.status_distribution(load_tables(spark, folder).appointments_raw)
+
+
+def channel_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return P.channel_distribution(load_tables(spark, folder).appointments_raw)
+
+
+def missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    return P.missing_values(load_tables(spark, folder).appointments_raw)
+
+
+def duplicate_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return P.duplicate_candidates(load_tables(spark, folder).appointments_raw)
+
+
+def status_normalization_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return P.status_normalization_preview(load_tables(spark, folder).appointments_raw)
+
+
+def status_standardization_map(spark: SparkSession, folder: str) -> DataFrame:
+    return P.status_standardization_map(load_tables(spark, folder).appointments_raw)
+
+
+def channel_standardization_map(spark: SparkSession, folder: str) -> DataFrame:
+    return P.channel_standardization_map(load_tables(spark, folder).appointments_raw)
+
+
+def clinic_slot_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return P.clinic_slot_profile(t.slots, t.clinics, t.appointments_raw)
+
+
+def orphan_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return P.orphan_bookings(t.appointments_raw, t.slots, t.patients)
+
+
+# Constraint validation.
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_not_null(load_tables(spark, folder))
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_unique_keys(load_tables(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_foreign_keys(load_tables(spark, folder))
+
+
+def check_string_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return V.check_string_lengths(load_tables(spark, folder))
+
+
+def load_validate_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed read, the full constraint report, then the tables saved beside it."""
+    out = output_folder(spark, "load_validate_tables", fresh=True)
+    tables = load_tables(spark, folder)
+    parquet.write_table(V.validation_report(tables), f"{out}/validation_report")
+    parquet.save_tables(tables, f"{out}/tables")
+    return spark.read.parquet(f"{out}/validation_report").orderBy("table_name", "check", "subject")
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and quarantined feed rows, both written; the quarantine is returned.
+
+    The flagged feed is checkpointed once, so the two writes do not repeat the
+    reference joins.
+    """
+    out = output_folder(spark, "quarantine_invalid_rows", fresh=True)
+    t = load_tables(spark, folder)
+    flagged = V.flag_feed_rows(t.appointments_raw, t.slots, t.patients).checkpoint(eager=True)
+    parquet.write_table(V.accepted_rows(flagged), f"{out}/accepted")
+    parquet.write_table(V.quarantined_rows(flagged), f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+# Sources and sinks.
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw feed exported to CSV and loaded back with its declared schema."""
+    out = output_folder(spark, "csv_round_trip", fresh=True)
+    raw = load_tables(spark, folder).appointments_raw
+    csv.write_csv(raw, out, APPOINTMENTS_RAW)
+    return csv.read_csv(spark, out, APPOINTMENTS_RAW)
+
+
+def save_tables_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The six tables saved (overwriting), slots by month; row counts read back."""
+    out = output_folder(spark, "saved_tables")
+    parquet.save_tables(load_tables(spark, folder), out)
+    return parquet.row_counts(parquet.load_saved_tables(spark, out))
+
+
+def register_sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The six reporting views registered by name; row counts queried through SQL."""
+    t = load_tables(spark, folder)
+    fact = _fact(t)
+    catalog.register_views({
+        "v_appointments_clean": _clean(t),
+        "v_slot_fact": fact,
+        "v_monthly_kpis": K.monthly_kpis(fact),
+        "v_specialty_performance": K.specialty_performance(fact),
+        "v_clinic_performance": K.clinic_performance(fact),
+        "v_action_opportunities": O.action_opportunities(O.all_opportunities(fact)),
+    })
+    return catalog.view_row_counts(spark)
