@@ -57,7 +57,12 @@ def fact_partials() -> dict[str, Column]:
     }
 
 
-PARTIAL_COLUMNS: tuple[str, ...] = tuple(fact_partials())
+PARTIAL_COLUMNS: tuple[str, ...] = (
+    "total_slots", "available_slots", "booked_slots", "unused_slots", "total_appointments",
+    "attended_appointments", "no_show_appointments", "cancelled_appointments",
+    "late_cancelled_appointments", "wait_days_sum", "wait_days_count", "lead_days_sum",
+    "lead_days_count", "revenue_lost_sum", "standard_fee_sum", "standard_fee_count",
+)
 
 COUNT_COLUMNS: tuple[str, ...] = (
     "total_slots", "available_slots", "booked_slots", "unused_slots", "total_appointments",

@@ -1,0 +1,2 @@
+-- {opportunities}
+SELECT * FROM opportunities WHERE opportunity_area = 'Patient access'

@@ -1,0 +1,5 @@
+-- {opportunities}
+SELECT CAST(row_number() OVER (ORDER BY priority_score DESC NULLS LAST, opportunity_area,
+                                        business_issue, metric_value ASC NULLS LAST) AS INTEGER) AS priority_rank,
+       opportunity_area, business_issue, metric_name, metric_value, recommendation
+FROM opportunities

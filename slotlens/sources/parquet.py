@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from slotlens.schemas import SCHEMAS, TABLE_NAMES
 from slotlens.tables import Tables
 
-# Tables written partitioned, and the derived partition column.
-PARTITIONED: dict[str, tuple[str, F.Column]] = {
-    "slots": ("slot_month", F.trunc("slot_date", "month")),
+# Tables written partitioned: the partition column and the date it truncates to a month.
+PARTITIONED: dict[str, tuple[str, str]] = {
+    "slots": ("slot_month", "slot_date"),
 }
 
 
@@ -33,8 +33,8 @@ def save_tables(tables: Tables, folder: str) -> dict[str, str]:
     for name, df in tables.items():
         path = f"{folder.rstrip('/')}/{name}"
         if name in PARTITIONED:
-            col, expr = PARTITIONED[name]
-            write_table(df.withColumn(col, expr), path, col)
+            col, source = PARTITIONED[name]
+            write_table(df.withColumn(col, F.trunc(source, "month")), path, col)
         else:
             write_table(df, path)
         paths[name] = path
