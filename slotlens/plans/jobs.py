@@ -8,9 +8,11 @@ read back.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.operators import analyses as A
+from slotlens.operators import calendar, model, risk
 from slotlens.operators import kpis as K
 from slotlens.operators import opportunities as O
 from slotlens.operators import profiling as P
@@ -302,3 +304,36 @@ def register_sql_views(spark: SparkSession, folder: str) -> DataFrame:
         "v_action_opportunities": O.action_opportunities(O.all_opportunities(fact)),
     })
     return catalog.view_row_counts(spark)
+
+
+# Planning and risk.
+
+def slot_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return calendar.slot_calendar(t.doctors, t.specialties)
+
+
+def no_show_risk_score(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.no_show_risk_score(_clean_of(spark, folder))
+
+
+def risk_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.risk_score_calibration(_clean_of(spark, folder))
+
+
+def risk_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.risk_weight_fit(_clean_of(spark, folder))
+
+
+def no_show_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on the clean bookings, save the model for scoring new bookings, score every booking.
+
+    The clean bookings are written once and read back, so fitting (several
+    passes) and scoring do not repeat the deduplication and joins.
+    """
+    out = output_folder(spark, "no_show_model", fresh=True)
+    parquet.write_table(_clean_of(spark, folder), f"{out}/clean")
+    clean = spark.read.parquet(f"{out}/clean")
+    fitted = model.fit_no_show_model(clean)
+    fitted.write().overwrite().save(f"{out}/model")
+    return model.score_no_show(PipelineModel.load(f"{out}/model"), clean)
