@@ -53,3 +53,18 @@ def slot_fact_from(slot_dim: DataFrame, kept: DataFrame, patients: DataFrame) ->
 def slot_fact(tables: Tables) -> DataFrame:
     kept = standardize_bookings(dedupe_bookings(tables.appointments_raw))
     return slot_fact_from(slot_dimension(tables), kept, tables.patients)
+
+
+def slot_fact_from_clean(slot_dim: DataFrame, clean: DataFrame) -> DataFrame:
+    """The slot fact from clean booking rows already enriched (same result as `slot_fact_from`)."""
+    cols = ("appointment_id", "patient_id", "patient_type", "appointment_status", "expected_fee",
+            "booking_lead_days", "wait_time_days", "is_no_show", "is_cancelled",
+            "is_late_cancelled", "is_attended", "revenue_lost")
+    bookings = clean.select("slot_id", *cols).withColumn("_booked", F.lit(True))
+    booked = F.col("_booked").isNotNull()
+    return (slot_dim.join(bookings, "slot_id", "left").withColumns({
+        "month_start": F.trunc("slot_date", "month"),
+        "time_block": S.time_block("slot_hour"),
+        "is_booked": S.flag(booked),
+        "is_unused": S.flag((F.col("is_available") == 1) & ~booked),
+    }).select(*FACT_COLUMNS))

@@ -122,3 +122,39 @@ MAX_LENGTHS: dict[str, dict[str, int]] = {
 
 # Key of the raw feed's duplicate groups.
 BOOKING_KEY: tuple[str, ...] = ("appointment_id", "slot_id", "patient_id", "booked_at")
+
+# Clean bookings, one row per kept booking joined to its slot and patient.
+CLEAN_BOOKINGS = T.StructType([
+    T.StructField("appointment_id", T.LongType()),
+    T.StructField("slot_id", T.LongType()),
+    T.StructField("patient_id", T.LongType()),
+    T.StructField("patient_type", T.StringType()),
+    T.StructField("age_group", T.StringType()),
+    T.StructField("patient_city", T.StringType()),
+    T.StructField("doctor_id", T.LongType()),
+    T.StructField("doctor_name", T.StringType()),
+    T.StructField("clinic_id", T.LongType()),
+    T.StructField("clinic_name", T.StringType()),
+    T.StructField("clinic_city", T.StringType()),
+    T.StructField("specialty_id", T.LongType()),
+    T.StructField("specialty_name", T.StringType()),
+    T.StructField("booked_at", T.TimestampNTZType()),
+    T.StructField("slot_start", T.TimestampNTZType()),
+    T.StructField("slot_end", T.TimestampNTZType()),
+    T.StructField("slot_date", T.DateType()),
+    T.StructField("slot_hour", T.ByteType()),
+    T.StructField("weekday_name", T.StringType()),
+    T.StructField("time_block", T.StringType()),
+    T.StructField("appointment_status", T.StringType()),
+    T.StructField("cancellation_reason", T.StringType()),
+    T.StructField("payment_status", T.StringType()),
+    T.StructField("source_channel", T.StringType()),
+    T.StructField("expected_fee", T.DecimalType(8, 2)),
+    T.StructField("booking_lead_days", T.IntegerType()),
+    T.StructField("wait_time_days", T.IntegerType()),
+    T.StructField("is_no_show", T.IntegerType()),
+    T.StructField("is_cancelled", T.IntegerType()),
+    T.StructField("is_late_cancelled", T.IntegerType()),
+    T.StructField("is_attended", T.IntegerType()),
+    T.StructField("revenue_lost", T.DecimalType(8, 2)),
+])
