@@ -1,0 +1,7 @@
+-- {opportunities}
+SELECT 'v_appointments_clean' AS view_name, count(*) AS row_count FROM clean
+UNION ALL SELECT 'v_slot_fact', count(*) FROM fact
+UNION ALL SELECT 'v_monthly_kpis', count(*) FROM measures WHERE grain = 'month'
+UNION ALL SELECT 'v_specialty_performance', count(*) FROM measures WHERE grain = 'specialty'
+UNION ALL SELECT 'v_clinic_performance', count(*) FROM measures WHERE grain = 'clinic'
+UNION ALL SELECT 'v_action_opportunities', count(*) FROM opportunities

@@ -20,6 +20,7 @@ from slotlens.operators import validation as V
 from slotlens.operators.cleaning import appointments_clean as _clean
 from slotlens.operators.cleaning import dedupe_bookings as _dedupe
 from slotlens.operators.facts import slot_fact as _fact
+from slotlens.plans import report_run
 from slotlens.schemas import APPOINTMENTS_RAW
 from slotlens.sources import catalog, csv, parquet
 from slotlens.sources.workspace import output_folder
@@ -337,3 +338,8 @@ def no_show_model(spark: SparkSession, folder: str) -> DataFrame:
     fitted = model.fit_no_show_model(clean)
     fitted.write().overwrite().save(f"{out}/model")
     return model.score_no_show(PipelineModel.load(f"{out}/model"), clean)
+
+
+def full_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain into `<shared folder>/slotlens/report`, replaced on each run."""
+    return report_run.run_report(spark, folder, output_folder(spark, "report"))
