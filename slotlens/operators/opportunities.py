@@ -1,12 +1,20 @@
 """Management actions: four opportunity rules, stacked and ranked by priority.
 
-Each rule turns a performance view into rows of (opportunity_area,
+Each rule turns rows of a performance view into rows of (opportunity_area,
 business_issue, metric_name, metric_value, priority_score, recommendation).
 Scores mix money with patient-days on purpose; they only order the list.
+
+The stacked list is built in one pass: the slot fact is aggregated once at a
+fine doctor grain, rolled up to the specialty, clinic and doctor grains with
+grouping sets, and every rolled-up row emits the rows of the rules for its
+grain. No branch re-reads the fact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,66 +34,104 @@ OPPORTUNITY_COLUMNS = ("opportunity_area", "business_issue", "metric_name", "met
 ACTION_COLUMNS = ("priority_rank", "opportunity_area", "business_issue", "metric_name",
                   "metric_value", "recommendation")
 
+GRAIN_KEYS: dict[str, tuple[str, ...]] = {
+    "specialty": kpis.SPECIALTY_KEYS,
+    "clinic": kpis.CLINIC_KEYS,
+    "doctor": kpis.DOCTOR_KEYS,
+}
+
 
-def _rows(df: DataFrame, area: str, issue: Column, metric: str, value: Column, score: Column) -> DataFrame:
-    return df.select(
-        F.lit(area).alias("opportunity_area"),
-        issue.alias("business_issue"),
-        F.lit(metric).alias("metric_name"),
-        value.cast("decimal(20,4)").alias("metric_value"),
-        score.cast("decimal(20,4)").alias("priority_score"),
-        F.lit(RECOMMENDATIONS[area]).alias("recommendation"),
-    )
+@dataclass(frozen=True)
+class Rule:
+    area: str
+    grain: str
+    metric: str
+    issue: Callable[[], Column]
+    value: Callable[[], Column]
+    score: Callable[[], Column]
+    keep: Callable[[], Column]
+
+    def fields(self) -> list[Column]:
+        return [
+            F.lit(self.area).alias("opportunity_area"),
+            self.issue().alias("business_issue"),
+            F.lit(self.metric).alias("metric_name"),
+            self.value().cast("decimal(20,4)").alias("metric_value"),
+            self.score().cast("decimal(20,4)").alias("priority_score"),
+            F.lit(RECOMMENDATIONS[self.area]).alias("recommendation"),
+        ]
+
+    def apply(self, view: DataFrame) -> DataFrame:
+        return view.where(self.keep()).select(*self.fields())
+
+
+def rules(min_appointments: int = 500, min_available: int = 120, below: float = 0.65) -> list[Rule]:
+    c = F.col
+    return [
+        # Specialties with enough bookings, whatever their rate, scored by leakage.
+        Rule("No-show risk", "specialty", "no_show_rate",
+             lambda: F.concat(c("specialty_name"), F.lit(" no-show rate")),
+             lambda: c("no_show_rate"), lambda: c("revenue_leakage"),
+             lambda: c("total_appointments") >= min_appointments),
+        # Every clinic's lost revenue; clinics sharing a name stay separate rows.
+        Rule("Revenue leakage", "clinic", "revenue_leakage",
+             lambda: F.concat(c("clinic_name"), F.lit(" lost revenue")),
+             lambda: c("revenue_leakage"), lambda: c("revenue_leakage"),
+             lambda: F.lit(True)),
+        # Doctors whose rounded rate is below `below`, scored by the fee value of
+        # unbooked available slots (negative when overbooked).
+        Rule("Low utilization", "doctor", "utilization_rate",
+             lambda: F.concat(c("doctor_name"), F.lit(" utilization at "), c("clinic_name")),
+             lambda: c("utilization_rate"),
+             lambda: (c("available_slots") - c("booked_slots")) * c("average_fee"),
+             lambda: (c("available_slots") >= min_available)
+             & (c("utilization_rate") < F.lit(below).cast("decimal(10,4)"))),
+        # Every specialty's rounded average wait, scored by patient-days waited.
+        Rule("Patient access", "specialty", "avg_wait_time_days",
+             lambda: F.concat(c("specialty_name"), F.lit(" average waiting time")),
+             lambda: c("avg_wait_time_days"),
+             lambda: c("avg_wait_time_days") * c("total_appointments"),
+             lambda: F.lit(True)),
+    ]
 
 
 def no_show_opportunities(specialty_perf: DataFrame, min_appointments: int = 500) -> DataFrame:
-    """Specialties with enough bookings, whatever their rate, scored by leakage."""
-    busy = specialty_perf.where(F.col("total_appointments") >= min_appointments)
-    return _rows(busy, "No-show risk", F.concat("specialty_name", F.lit(" no-show rate")),
-                 "no_show_rate", F.col("no_show_rate"), F.col("revenue_leakage"))
+    return rules(min_appointments=min_appointments)[0].apply(specialty_perf)
 
 
 def leakage_opportunities(clinic_perf: DataFrame) -> DataFrame:
-    """Every clinic's lost revenue; clinics sharing a name stay separate rows."""
-    return _rows(clinic_perf, "Revenue leakage", F.concat("clinic_name", F.lit(" lost revenue")),
-                 "revenue_leakage", F.col("revenue_leakage"), F.col("revenue_leakage"))
+    return rules()[1].apply(clinic_perf)
 
 
 def utilization_opportunities(doctor_util: DataFrame, below: float = 0.65) -> DataFrame:
-    """Doctors whose rounded utilization is below `below`, scored by unbooked fee value.
-
-    The score is negative for an overbooked doctor.
-    """
-    weak = doctor_util.where(F.col("utilization_rate") < F.lit(below).cast("decimal(10,4)"))
-    score = (F.col("available_slots") - F.col("booked_slots")) * F.col("average_fee")
-    return _rows(weak, "Low utilization",
-                 F.concat("doctor_name", F.lit(" utilization at "), "clinic_name"),
-                 "utilization_rate", F.col("utilization_rate"), score)
+    """Rows of an already gated doctor_utilization view with a rate below `below`."""
+    return rules(min_available=0, below=below)[2].apply(doctor_util)
 
 
 def access_opportunities(specialty_perf: DataFrame) -> DataFrame:
-    """Every specialty's rounded average wait, scored by patient-days waited."""
-    score = F.col("avg_wait_time_days") * F.col("total_appointments")
-    return _rows(specialty_perf, "Patient access",
-                 F.concat("specialty_name", F.lit(" average waiting time")),
-                 "avg_wait_time_days", F.col("avg_wait_time_days"), score)
+    return rules()[3].apply(specialty_perf)
 
 
 def all_opportunities(fact: DataFrame, min_appointments: int = 500, min_available: int = 120,
                       below: float = 0.65) -> DataFrame:
-    """The four rules stacked, from one fine-grain aggregation of the fact.
-
-    The per-specialty, per-clinic and per-doctor views are rolled up from the
-    same partial aggregate, so its shuffle is computed once and reused.
-    """
+    """The four rules stacked, from one aggregation of the fact."""
+    keys: list[str] = []
+    for grain_keys in GRAIN_KEYS.values():
+        keys += [k for k in grain_keys if k not in keys]
     parts = kpis.action_partials(fact)
-    spec = kpis.specialty_performance(parts=parts)
-    clin = kpis.clinic_performance(parts=parts)
-    docs = kpis.doctor_utilization(min_available=min_available, parts=parts)
-    return (no_show_opportunities(spec, min_appointments)
-            .unionByName(leakage_opportunities(clin))
-            .unionByName(utilization_opportunities(docs, below))
-            .unionByName(access_opportunities(spec)))
+    rolled = parts.groupingSets([list(k) for k in GRAIN_KEYS.values()], *keys).agg(
+        *[F.sum(c).alias(c) for c in M.PARTIAL_COLUMNS], F.grouping_id(*keys).alias("_gid"))
+    grain = None
+    for name, grain_keys in GRAIN_KEYS.items():
+        gid = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grain_keys)
+        cond = F.col("_gid") == gid
+        grain = F.when(cond, F.lit(name)) if grain is None else grain.when(cond, F.lit(name))
+    finished = M.finish(rolled.withColumn("grain", grain), ["grain", *keys],
+                        [*M.FULL_MEASURES, "average_fee"])
+    rows = [F.when((F.col("grain") == r.grain) & r.keep(), F.struct(*r.fields()))
+            for r in rules(min_appointments, min_available, below)]
+    return (finished.select(F.explode(F.filter(F.array(*rows), lambda x: x.isNotNull())).alias("o"))
+            .select(*[f"o.{c}" for c in OPPORTUNITY_COLUMNS]))
 
 
 def _priority_order() -> list[Column]:
