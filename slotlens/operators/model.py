@@ -1,68 +1,89 @@
 """A learned no-show probability from booking-time features.
 
-A pyspark.ml pipeline: categorical features are indexed and one-hot encoded,
-lead time is bucketed, and a logistic regression is fitted on labelled
-bookings outside the holdout. Weekday and time block are also crossed,
-because the risk is concentrated in particular blocks (a Friday afternoon,
-a Monday morning) rather than spread over a whole day. Outcome columns
-(status, payment, reason, lost revenue) are never features.
+A pyspark.ml pipeline: each feature is a categorical value (NULL is its own
+level), indexed and one-hot encoded, and a logistic regression is fitted on
+labelled bookings outside the holdout. Weekday and time block enter as the
+blocks where risk concentrates (Friday from noon, Monday morning) rather than
+as a full cross; lead time as the three-week mark. Outcome columns (status,
+payment, reason, lost revenue) are never features.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.operators.risk import labelled
 from slotlens.schemas import BOOKING_KEY
 
-CATEGORICAL = ("specialty_id", "clinic_id", "weekday_name", "time_block", "weekday_block",
-               "patient_type", "source_channel")
-# Lead-time buckets in days; the split at 21 separates long-lead bookings.
-LEAD_SPLITS = (-float("inf"), 0.0, 3.0, 7.0, 14.0, 21.0, 22.0, 28.0, 42.0, 60.0, float("inf"))
 
+def _level(c: Column) -> Column:
+    return F.coalesce(c.cast("string"), F.lit("(none)"))
 
-def holdout(clean: DataFrame, modulus: int = 5) -> "F.Column":
+
+def _lead_band() -> Column:
+    lead = F.col("booking_lead_days")
+    return (F.when(lead.isNull(), F.lit("none")).when(lead < 0, F.lit("after"))
+            .when(lead <= 7, F.lit("week")).when(lead <= 21, F.lit("three_weeks"))
+            .otherwise(F.lit("long")))
+
+
+# Feature name -> categorical expression over clean booking columns known at booking time.
+FEATURES: dict[str, callable] = {
+    "specialty": lambda: _level(F.col("specialty_id")),
+    "clinic": lambda: _level(F.col("clinic_id")),
+    "weekday_block": lambda: F.concat_ws("|", _level(F.col("weekday_name")), _level(F.col("time_block"))),
+    "patient_type": lambda: _level(F.col("patient_type")),
+    "lead_band": _lead_band,
+    "channel": lambda: _level(F.col("source_channel")),
+    "weekday": lambda: _level(F.col("weekday_name")),
+    "time_block": lambda: _level(F.col("time_block")),
+    "friday_after_noon": lambda: _level((F.col("weekday_name") == "Friday")
+                                        & (F.col("time_block") != "morning")),
+    "monday_morning": lambda: _level((F.col("weekday_name") == "Monday")
+                                     & (F.col("time_block") == "morning")),
+    "long_lead": lambda: _level(F.col("booking_lead_days") > 21),
+}
+# The default set: specialty, the two risky weekday blocks, patient type, the
+# three-week lead mark and channel. Held-out comparisons of richer sets (clinic,
+# full weekday-by-block cross, finer lead bands) gave lower AUC: the extra
+# levels add variance without adding signal.
+DEFAULT_FEATURES = ("specialty", "friday_after_noon", "monday_morning", "patient_type", "long_lead",
+                    "channel")
+
+
+def holdout(clean: DataFrame, modulus: int = 5) -> Column:
     """Rows kept out of training: appointment_id mod `modulus` = 0."""
     return F.pmod(F.col("appointment_id"), F.lit(modulus)) == 0
 
 
-def features(clean: DataFrame) -> DataFrame:
-    """Booking-time feature columns; categorical values are strings, NULL becomes a level."""
-    cats = {c: F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for c in CATEGORICAL
-            if c != "weekday_block"}
-    return clean.withColumns({
-        **{f"f_{c}": e for c, e in cats.items()},
-        "f_weekday_block": F.concat_ws("|", cats["weekday_name"], cats["time_block"]),
-        "f_lead": F.coalesce(F.col("booking_lead_days").cast("double"), F.lit(-1.0)),
-        "label": F.col("is_no_show").cast("double"),
-    })
-
-
-def pipeline(reg_param: float = 0.0) -> Pipeline:
-    idx = [f"f_{c}" for c in CATEGORICAL]
-    indexers = StringIndexer(inputCols=idx, outputCols=[f"{c}_i" for c in idx], handleInvalid="keep")
-    bucket = Bucketizer(splits=list(LEAD_SPLITS), inputCol="f_lead", outputCol="f_lead_b",
-                        handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=[f"{c}_i" for c in idx] + ["f_lead_b"],
-                           outputCols=[f"{c}_v" for c in idx] + ["f_lead_v"], handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=[f"{c}_v" for c in idx] + ["f_lead_v"], outputCol="features")
+def features(clean: DataFrame, names=DEFAULT_FEATURES) -> DataFrame:
+    return clean.withColumns({**{f"f_{n}": FEATURES[n]() for n in names},
+                              "label": F.col("is_no_show").cast("double")})
+
+
+def pipeline(names=DEFAULT_FEATURES, reg_param: float = 0.0) -> Pipeline:
+    cols = [f"f_{n}" for n in names]
+    index = StringIndexer(inputCols=cols, outputCols=[f"{c}_i" for c in cols], handleInvalid="keep")
+    onehot = OneHotEncoder(inputCols=[f"{c}_i" for c in cols], outputCols=[f"{c}_v" for c in cols],
+                           handleInvalid="keep")
+    assemble = VectorAssembler(inputCols=[f"{c}_v" for c in cols], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                             regParam=reg_param, standardization=False)
-    return Pipeline(stages=[indexers, bucket, onehot, assemble, lr])
+    return Pipeline(stages=[index, onehot, assemble, lr])
 
 
-def fit_no_show_model(clean: DataFrame, reg_param: float = 0.0) -> PipelineModel:
-    train = features(labelled(clean).where(~holdout(clean)))
-    return pipeline(reg_param).fit(train)
+def fit_no_show_model(clean: DataFrame, names=DEFAULT_FEATURES, reg_param: float = 0.0) -> PipelineModel:
+    train = features(labelled(clean).where(~holdout(clean)), names)
+    return pipeline(names, reg_param).fit(train)
 
 
-def score_no_show(model: PipelineModel, clean: DataFrame) -> DataFrame:
+def score_no_show(model: PipelineModel, clean: DataFrame, names=DEFAULT_FEATURES) -> DataFrame:
     """Every clean booking with its predicted no-show probability."""
-    scored = model.transform(features(clean))
+    scored = model.transform(features(clean, names))
     return scored.select(*BOOKING_KEY,
                          vector_to_array("probability")[1].alias("no_show_probability"))
