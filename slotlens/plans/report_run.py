@@ -12,6 +12,7 @@ under one folder and are replaced on a rerun.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,16 +46,28 @@ def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: str |
     return spark.read.parquet(path)
 
 
-def run_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def write_all(outputs: dict[str, DataFrame], parallel: int) -> None:
+    """Write independent results as concurrent Spark jobs.
+
+    Each report is small, so one job alone leaves most executors idle; the
+    scheduler interleaves the jobs' tasks. A failure in any write is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(write_table, df, path) for path, df in outputs.items()]:
+            future.result()
+
+
+def run_report(spark: SparkSession, folder: str, out: str, parallel: int = 4) -> DataFrame:
     """Run the chain over the tables in `folder`, writing every result under `out`.
 
-    Returns the action shortlist as written.
+    Independent reports of one step are written concurrently, up to
+    `parallel` jobs at a time. Returns the action shortlist as written.
     """
     out = out.rstrip("/")
     tables = load_tables(spark, folder)
-    write_table(V.validation_report(tables), f"{out}/validation/constraints")
-    for name, profile in PROFILES.items():
-        write_table(profile(tables), f"{out}/profiling/{name}")
+    reports = {f"{out}/validation/constraints": V.validation_report(tables)}
+    reports.update({f"{out}/profiling/{name}": profile(tables) for name, profile in PROFILES.items()})
+    write_all(reports, parallel)
 
     slot_dim = slot_dimension(tables)
     clean = _written(spark, appointments_clean(tables, slot_dim), f"{out}/appointments_clean")
@@ -85,6 +98,5 @@ def run_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
         "monthly_trend": A.monthly_trend(monthly),
         "action_shortlist": O.action_shortlist(opportunities),
     }
-    for name, df in analyses.items():
-        write_table(df, f"{out}/analyses/{name}")
+    write_all({f"{out}/analyses/{name}": df for name, df in analyses.items()}, parallel)
     return spark.read.parquet(f"{out}/analyses/action_shortlist").orderBy("priority_rank")
