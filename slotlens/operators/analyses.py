@@ -183,3 +183,33 @@ def wait_time_quantiles_by_specialty(clean: DataFrame, accuracy: int = 10000) ->
                     F.col("_q")[0].cast("int").alias("p50_wait_days"),
                     F.col("_q")[1].cast("int").alias("p90_wait_days"))
             .orderBy("specialty_id"))
+
+
+# Lead-time bands in days: (label, lowest lead in the band); a band runs to the next one's start.
+LEAD_BANDS: tuple[tuple[str, int], ...] = (
+    ("same_day", 0), ("1_7_days", 1), ("8_14_days", 8), ("15_21_days", 15),
+    ("22_42_days", 22), ("over_42_days", 43),
+)
+
+
+def lead_band(lead: str = "booking_lead_days") -> F.Column:
+    """The band of a lead time; negative leads (recorded after the visit) and NULL have their own."""
+    c = F.col(lead)
+    band = F.when(c.isNull(), F.lit("unknown")).when(c < 0, F.lit("after_visit"))
+    for (label, _), (_, nxt) in zip(LEAD_BANDS, [*LEAD_BANDS[1:], (None, None)]):
+        band = band.when(c < nxt, F.lit(label)) if nxt is not None else band.otherwise(F.lit(label))
+    return band
+
+
+def no_show_by_lead_band(clean: DataFrame) -> DataFrame:
+    """No-show rate and lost revenue by how far ahead the visit was booked."""
+    order = F.create_map(*[x for i, (label, _) in enumerate(LEAD_BANDS) for x in (F.lit(label), F.lit(i))])
+    return (clean.withColumn("lead_band", lead_band())
+            .groupBy("lead_band")
+            .agg(F.count(F.lit(1)).alias("appointments"),
+                 F.sum("is_no_show").cast("bigint").alias("no_show_appointments"),
+                 M.money(F.sum("revenue_lost")).alias("revenue_leakage"))
+            .select("lead_band", "appointments", "no_show_appointments",
+                    M.count_ratio(F.col("no_show_appointments"), F.col("appointments")).alias("no_show_rate"),
+                    "revenue_leakage")
+            .orderBy(F.coalesce(order[F.col("lead_band")], F.lit(99)), "lead_band"))

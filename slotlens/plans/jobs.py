@@ -343,3 +343,7 @@ def no_show_model(spark: SparkSession, folder: str) -> DataFrame:
 def full_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain into `<shared folder>/slotlens/report`, replaced on each run."""
     return report_run.run_report(spark, folder, output_folder(spark, "report"))
+
+
+def no_show_by_lead_band(spark: SparkSession, folder: str) -> DataFrame:
+    return A.no_show_by_lead_band(_clean_of(spark, folder))
