@@ -2,9 +2,10 @@
 
 The duplicate key (appointment_id, slot_id, patient_id, booked_at) holds both
 join keys of the enrichment, so a duplicate group either joins whole or drops
-whole: deduplication commutes with the inner joins. The feed is hash-partitioned
-on slot_id once; that one shuffle serves both the best-row window (a subset of
-its partition keys) and the join to slots.
+whole: deduplication commutes with the inner joins. The best row per key is a
+`row_number() == 1` window, which Spark plans with a partial top-1 per group
+before the shuffle: however many copies one group has, each map task sends at
+most one of them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slotlens.functions import standardize as S
+from slotlens.operators.joins import lookup_join, small_tables
 from slotlens.schemas import BOOKING_KEY
 from slotlens.tables import Tables
 
@@ -51,12 +53,13 @@ def preference_order() -> list[Column]:
     ]
 
 
-def dedupe_bookings(raw: DataFrame, co_partition_on: str | None = "slot_id") -> DataFrame:
+def dedupe_bookings(raw: DataFrame, co_partition_on: str | None = None) -> DataFrame:
     """One whole raw row per duplicate key, chosen by `preference_order`.
 
-    NULL keys compare equal. With `co_partition_on`, the feed is first
-    hash-partitioned on that key column so a later join on it needs no second
-    shuffle of the feed.
+    NULL keys compare equal. With `co_partition_on` (a key column), the feed is
+    hash-partitioned on that column first, so a later join on it needs no second
+    shuffle; that gives up the map-side top-1, so use it only for feeds known
+    to have no large duplicate group.
     """
     rows = raw.select(*RAW_COLUMNS)
     if co_partition_on is not None:
@@ -67,27 +70,38 @@ def dedupe_bookings(raw: DataFrame, co_partition_on: str | None = "slot_id") ->
             .drop("_pick"))
 
 
-def slot_dimension(tables: Tables) -> DataFrame:
+def small_dimensions(tables: Tables) -> set[str]:
+    """Which of doctors, clinics and patients are small enough to broadcast (one job)."""
+    return small_tables({"doctors": tables.doctors, "clinics": tables.clinics,
+                         "patients": tables.patients})
+
+
+def slot_dimension(tables: Tables, small: set[str] | None = None) -> DataFrame:
     """Each distinct slot with its doctor, clinic and specialty attributes.
 
     Slots whose doctor, clinic or specialty is missing drop out; the ids come
     from the slot itself. Specialties is a fixed list of ten, so it is
-    broadcast; doctors and clinics grow with the network and are left to
-    Spark's size-checked broadcast, with a sort-merge join beyond it.
-
-    Rows sharing a slot_id are exact copies, so repeats are removed after the
-    dimension joins with a hash-partitioned distinct: its shuffle on slot_id is
-    the one the booking join needs, so the slot side is shuffled once.
+    broadcast. Doctors and clinics grow with the network: they are broadcast
+    below a checked size and otherwise joined by shuffle with their hot keys
+    (the telehealth pool, the virtual clinic) split off (`lookup_join`).
+
+    Rows sharing a slot_id are exact copies. They are removed after the
+    dimension joins by an aggregation on slot_id, which combines copies
+    map-side and leaves the slots hash-partitioned on slot_id, as the booking
+    join needs.
     """
     doctors = tables.doctors.select("doctor_id", "doctor_name", "employment_type")
     clinics = tables.clinics.select("clinic_id", "clinic_name", F.col("city").alias("clinic_city"))
     specialties = tables.specialties.select("specialty_id", "specialty_name", "standard_fee")
-    return (tables.slots
-            .join(doctors, "doctor_id", "inner")
-            .join(clinics, "clinic_id", "inner")
-            .join(F.broadcast(specialties), "specialty_id", "inner")
-            .repartition("slot_id")
-            .distinct())
+    if small is None:
+        small = small_dimensions(tables)
+    slots = lookup_join(tables.slots, doctors, "doctor_id", small="doctors" in small,
+                        key_source=tables.slots.select("doctor_id"))
+    slots = lookup_join(slots, clinics, "clinic_id", small="clinics" in small,
+                        key_source=tables.slots.select("clinic_id"))
+    return (slots.join(F.broadcast(specialties), "specialty_id", "inner")
+            .dropDuplicates(["slot_id"]))
+
 
 
 def standardize_bookings(bookings: DataFrame) -> DataFrame:
@@ -126,17 +140,29 @@ def patient_attributes(patients: DataFrame) -> DataFrame:
         "patient_id", "patient_type", "age_group", F.col("city").alias("patient_city"))
 
 
-def enrich_bookings(bookings: DataFrame, slot_dim: DataFrame, patients: DataFrame) -> DataFrame:
-    """Inner-join standardized bookings to their slot and patient; derive the clean columns."""
-    joined = (bookings.join(slot_dim, "slot_id", "inner")
-              .join(patient_attributes(patients), "patient_id", "inner"))
+def enrich_bookings(bookings: DataFrame, slot_dim: DataFrame, patients: DataFrame,
+                    patient_keys: DataFrame | None = None,
+                    small_patients: bool | None = None) -> DataFrame:
+    """Inner-join standardized bookings to their slot and patient; derive the clean columns.
+
+    `patient_keys` (a DataFrame with the bookings' patient_id column, such as
+    the raw feed's) is where hot patients are counted if patients cannot be
+    broadcast.
+    """
+    joined = lookup_join(bookings.join(slot_dim, "slot_id", "inner"), patient_attributes(patients),
+                         "patient_id", key_source=patient_keys, small=small_patients)
     derived = joined.withColumns({"time_block": S.time_block("slot_hour"), **booking_columns()})
     return derived.select(*CLEAN_COLUMNS)
 
 
-def appointments_clean(tables: Tables, slot_dim: DataFrame | None = None) -> DataFrame:
+def appointments_clean(tables: Tables, slot_dim: DataFrame | None = None,
+                       small: set[str] | None = None) -> DataFrame:
     """One clean row per booking kept from the raw feed."""
+    if small is None:
+        small = small_dimensions(tables)
     if slot_dim is None:
-        slot_dim = slot_dimension(tables)
+        slot_dim = slot_dimension(tables, small)
     kept = standardize_bookings(dedupe_bookings(tables.appointments_raw))
-    return enrich_bookings(kept, slot_dim, tables.patients)
+    return enrich_bookings(kept, slot_dim, tables.patients,
+                           patient_keys=tables.appointments_raw.select("patient_id"),
+                           small_patients="patients" in small)

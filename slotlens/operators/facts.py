@@ -11,8 +11,10 @@ from slotlens.operators.cleaning import (
     dedupe_bookings,
     patient_attributes,
     slot_dimension,
+    small_dimensions,
     standardize_bookings,
 )
+from slotlens.operators.joins import lookup_join
 from slotlens.tables import Tables
 
 FACT_COLUMNS: tuple[str, ...] = (
@@ -25,7 +27,9 @@ FACT_COLUMNS: tuple[str, ...] = (
 )
 
 
-def slot_fact_from(slot_dim: DataFrame, kept: DataFrame, patients: DataFrame) -> DataFrame:
+def slot_fact_from(slot_dim: DataFrame, kept: DataFrame, patients: DataFrame,
+                   patient_keys: DataFrame | None = None,
+                   small_patients: bool | None = None) -> DataFrame:
     """Left-join kept bookings with a known patient onto distinct slots.
 
     `kept` holds deduplicated, standardized raw bookings. A slot with two
@@ -35,10 +39,10 @@ def slot_fact_from(slot_dim: DataFrame, kept: DataFrame, patients: DataFrame) ->
     blocked slot with a booking counts as booked and utilization may exceed 1.
     """
     pats = patient_attributes(patients).select("patient_id", "patient_type")
-    bookings = (kept.select("slot_id", "appointment_id", "patient_id", "booked_at",
-                            "appointment_status", "expected_fee")
-                .join(pats, "patient_id", "inner")
-                .withColumn("_booked", F.lit(True)))
+    bookings = lookup_join(kept.select("slot_id", "appointment_id", "patient_id", "booked_at",
+                                       "appointment_status", "expected_fee"),
+                           pats, "patient_id", key_source=patient_keys,
+                           small=small_patients).withColumn("_booked", F.lit(True))
     joined = slot_dim.join(bookings, "slot_id", "left")
     booked = F.col("_booked").isNotNull()
     return (joined.withColumns({
@@ -51,8 +55,11 @@ def slot_fact_from(slot_dim: DataFrame, kept: DataFrame, patients: DataFrame) ->
 
 
 def slot_fact(tables: Tables) -> DataFrame:
+    small = small_dimensions(tables)
     kept = standardize_bookings(dedupe_bookings(tables.appointments_raw))
-    return slot_fact_from(slot_dimension(tables), kept, tables.patients)
+    return slot_fact_from(slot_dimension(tables, small), kept, tables.patients,
+                          patient_keys=tables.appointments_raw.select("patient_id"),
+                          small_patients="patients" in small)
 
 
 def slot_fact_from_clean(slot_dim: DataFrame, clean: DataFrame) -> DataFrame:

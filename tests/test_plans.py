@@ -1,12 +1,17 @@
-"""The physical plans stay JVM-side and shuffle the feed and the slots once each."""
+"""Physical plans: JVM-side, few shuffles, and safe against hot keys and large copy groups."""
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from slotlens.operators import opportunities as O
-from slotlens.operators.cleaning import appointments_clean
+from slotlens.operators.cleaning import appointments_clean, dedupe_bookings
 from slotlens.operators.facts import slot_fact
+from slotlens.operators.joins import lookup_join
 from slotlens.tables import load_tables
 from tests.conftest import scale_dir
 
@@ -14,7 +19,7 @@ from tests.conftest import scale_dir
 def plan_text(df) -> str:
     """The physical plan; for an executed adaptive plan, only its final form."""
     text = df._jdf.queryExecution().executedPlan().toString()
-    return text.split("== Initial Plan ==")[0]
+    return re.sub(r"#\d+L?", "", text.split("== Initial Plan ==")[0])
 
 
 @pytest.fixture(scope="module")
@@ -35,28 +40,52 @@ def test_fact_scans_each_base_table_once(tables):
     assert text.count("appointments_raw.parquet") == 1
 
 
-def test_shuffles_without_broadcast(spark, tables):
-    """With no side small enough to broadcast, the slots are shuffled once on slot_id;
-    the feed once on slot_id (shared by the best-row window), once on patient_id and
-    once more on slot_id for the fact join."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan_text(slot_fact(tables))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert text.count("hashpartitioning(slot_id") == 3
-    assert text.count("hashpartitioning(patient_id") == 2
-
-
-def test_fact_shuffles_only_the_slots_and_the_feed_when_dimensions_broadcast(tables):
+def test_fact_shuffles(tables):
+    """Slots once on slot_id; the feed once on the duplicate key and once on slot_id."""
     text = plan_text(slot_fact(tables))
     assert text.count("hashpartitioning(slot_id") == 2
+    assert text.count("hashpartitioning(appointment_id, slot_id, patient_id, booked_at") == 1
     assert "hashpartitioning(patient_id" not in text
 
 
+def test_copies_are_combined_before_any_shuffle(tables):
+    lines = plan_text(slot_fact(tables)).split("\n")
+    # A top-1 per duplicate group runs below the feed's shuffle, and the slot copies
+    # are pre-aggregated below the slots' shuffle.
+    exchange = next(i for i, l in enumerate(lines) if "hashpartitioning(appointment_id" in l)
+    assert any("WindowGroupLimit" in l for l in lines[exchange + 1:])
+    slot_exchange = next(i for i, l in enumerate(lines)
+                         if "hashpartitioning(slot_id" in l and "ENSURE_REQUIREMENTS" in l
+                         and "partial_first" in " ".join(lines[i + 1:i + 3]))
+    assert slot_exchange
+
+
 def test_action_list_aggregates_the_fact_once(tables):
     df = O.action_opportunities(O.all_opportunities(slot_fact(tables)))
     df.collect()
     text = plan_text(df)
     assert text.count("slots.parquet") == 1
     assert text.count("appointments_raw.parquet") == 1
+
+
+def test_a_group_of_copies_holding_a_third_of_the_feed(spark, tables):
+    raw = tables.appointments_raw
+    hot = raw.limit(1).crossJoin(spark.range(raw.count() // 2).select()).select(*raw.columns)
+    skewed = raw.unionByName(hot)
+    kept = dedupe_bookings(skewed)
+    assert kept.count() == dedupe_bookings(raw).count()
+
+
+def test_hot_keys_take_the_broadcast_branch(spark):
+    # Made-up facts: key 7 holds a third of the rows; the dimension is unique on k.
+    facts = spark.range(3000).select((F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))).alias("k"),
+                                     F.col("id").alias("v"))
+    dim = spark.range(3000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    split = lookup_join(facts, dim, "k", small=False, hot_rows=100)
+    plain = facts.join(dim, "k")
+    assert Counter(tuple(r) for r in split.select("k", "v", "w").collect()) == \
+        Counter(tuple(r) for r in plain.select("k", "v", "w").collect())
+    left = lookup_join(facts, dim.where("k <> 5"), "k", how="left", small=False, hot_rows=100)
+    assert left.count() == facts.count()
+    text = plan_text(split)
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text and "LeftSemi" in text
