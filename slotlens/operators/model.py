@@ -66,7 +66,7 @@ def features(clean: DataFrame, names=DEFAULT_FEATURES) -> DataFrame:
                               "label": F.col("is_no_show").cast("double")})
 
 
-def pipeline(names=DEFAULT_FEATURES, reg_param: float = 0.0) -> Pipeline:
+def model_stages(names=DEFAULT_FEATURES, reg_param: float = 0.0) -> Pipeline:
     cols = [f"f_{n}" for n in names]
     index = StringIndexer(inputCols=cols, outputCols=[f"{c}_i" for c in cols], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_i" for c in cols], outputCols=[f"{c}_v" for c in cols],
@@ -79,7 +79,7 @@ def pipeline(names=DEFAULT_FEATURES, reg_param: float = 0.0) -> Pipeline:
 
 def fit_no_show_model(clean: DataFrame, names=DEFAULT_FEATURES, reg_param: float = 0.0) -> PipelineModel:
     train = features(labelled(clean).where(~holdout(clean)), names)
-    return pipeline(names, reg_param).fit(train)
+    return model_stages(names, reg_param).fit(train)
 
 
 def score_no_show(model: PipelineModel, clean: DataFrame, names=DEFAULT_FEATURES) -> DataFrame:
