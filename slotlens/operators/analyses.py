@@ -1,8 +1,10 @@
 """Analyses over clean bookings and the slot fact.
 
-Rankings run over aggregated groups (specialty and clinic pairs, doctors,
-weekday blocks), never over bookings, so their single ordered window partition
-holds one row per group.
+Rankings run over aggregated groups, never over bookings. Groups whose number
+grows with the network (specialty and clinic pairs) are ranked with the
+distributed ranking of `operators.ranking`; a window over one ordered
+partition is used only where the rows are bounded (ten specialties, the
+months of a calendar, the rows kept by a top-k).
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlens.functions import measures as M
+from slotlens.operators.ranking import global_rank
 
 
 def kpi_overview(fact: DataFrame) -> DataFrame:
@@ -37,8 +40,9 @@ def no_show_ranking(clean: DataFrame, min_appointments: int = 80) -> DataFrame:
     """
     groups = (_no_show_groups(clean, ["specialty_name", "clinic_name"])
               .where(F.col("appointments") >= min_appointments))
-    rank = F.rank().over(Window.orderBy(F.col("no_show_rate").desc()))
-    return (groups.withColumn("no_show_rank", rank)
+    return (global_rank(groups, "no_show_rate", descending=True, name="no_show_rank")
+            .select("specialty_name", "clinic_name", "appointments", "no_show_appointments",
+                    "no_show_rate", "no_show_rank")
             .orderBy("no_show_rank", F.col("appointments").desc(), "specialty_name", "clinic_name"))
 
 
@@ -47,8 +51,8 @@ def leakage_ranking(clean: DataFrame) -> DataFrame:
     groups = (clean.groupBy("specialty_name", "clinic_name")
               .agg(F.count(F.lit(1)).alias("appointments"),
                    M.money(F.sum("revenue_lost")).alias("revenue_leakage")))
-    rank = F.rank().over(Window.orderBy(F.col("revenue_leakage").desc()))
-    return (groups.withColumn("leakage_rank", rank)
+    return (global_rank(groups, "revenue_leakage", descending=True, name="leakage_rank")
+            .select("specialty_name", "clinic_name", "appointments", "revenue_leakage", "leakage_rank")
             .orderBy("leakage_rank", "specialty_name", "clinic_name"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from slotlens.functions import measures as M
 from slotlens.operators import kpis
+from slotlens.operators.ranking import global_row_number
 
 # The constant recommendation attached by each rule.
 RECOMMENDATIONS: dict[str, str] = {
@@ -144,11 +145,12 @@ def _priority_order() -> list[Column]:
 def action_opportunities(opps: DataFrame) -> DataFrame:
     """Number every opportunity 1..n by priority score, highest first, NULL last.
 
-    One row per specialty, clinic and weak doctor reaches this window, never a
-    booking, so the single ordered partition stays small.
+    The rows (one per specialty, clinic and weak doctor) are numbered by the
+    distributed row numbering of `operators.ranking`, so a network with very
+    many doctors is not sorted in one task.
     """
-    rank = F.row_number().over(Window.orderBy(*_priority_order()))
-    return opps.withColumn("priority_rank", rank).select(*ACTION_COLUMNS)
+    return (global_row_number(opps, _priority_order(), "priority_rank")
+            .select(*ACTION_COLUMNS))
 
 
 def action_shortlist(opps: DataFrame, limit: int = 10) -> DataFrame:

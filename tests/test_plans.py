@@ -61,7 +61,7 @@ def test_copies_are_combined_before_any_shuffle(tables):
 
 
 def test_action_list_aggregates_the_fact_once(tables):
-    df = O.action_opportunities(O.all_opportunities(slot_fact(tables)))
+    df = O.all_opportunities(slot_fact(tables))
     df.collect()
     text = plan_text(df)
     assert text.count("slots.parquet") == 1
