@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from slotlens.operators.cleaning import small_dimensions
 from slotlens.plans.booking_store import BookingStore
 from slotlens.schemas import APPOINTMENTS_RAW
 from slotlens.streaming.results import MonthlyKpiTable, NoShowByTimeTable
@@ -37,18 +38,20 @@ def run_booking_stream(raw_stream: DataFrame, store: BookingStore, checkpoint: s
     With `available_now` the query processes what has arrived and stops;
     otherwise it keeps running and the caller owns the returned query.
     """
+    # Dimension tables are static for the run: check once which can be broadcast.
+    small = small_dimensions(tables) if tables is not None else None
     if monthly is not None:
         if tables is None:
             raise ValueError("monthly measures need the slot and dimension tables")
         try:
             raw_stream.sparkSession.read.parquet(monthly.path)
         except AnalysisException:
-            monthly.refresh(store, tables)
+            monthly.refresh(store, tables, small=small)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        months = store.merge(batch, tables)
+        months = store.merge(batch, tables, small)
         if monthly is not None:
-            monthly.refresh(store, tables, months)
+            monthly.refresh(store, tables, months, small)
         if by_time is not None:
             by_time.refresh(store, months)
 

@@ -41,14 +41,16 @@ class MonthlyKpiTable:
     spark: SparkSession
     path: str
 
-    def refresh(self, store: BookingStore, tables: Tables, months: Months | None = None) -> None:
+    def refresh(self, store: BookingStore, tables: Tables, months: Months | None = None,
+                small: set[str] | None = None) -> None:
         """Recompute `months` (all slot months when None) and replace their partitions."""
         if months is None:
             months = months_in(tables.slots.select(F.trunc("slot_date", "month").alias("m")), "m")
         months = [m for m in months if m is not None]
         if not months:
             return
-        fact = slot_fact_from_clean(slot_dimension(_slots_of(tables, months)), store.clean(months))
+        fact = slot_fact_from_clean(slot_dimension(_slots_of(tables, months), small),
+                                    store.clean(months))
         parts = M.partials(fact, [CLEAN_PARTITION])
         replace_partitions(parts, self.path, CLEAN_PARTITION)
 
