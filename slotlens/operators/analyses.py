@@ -217,3 +217,34 @@ def no_show_by_lead_band(clean: DataFrame) -> DataFrame:
                     M.count_ratio(F.col("no_show_appointments"), F.col("appointments")).alias("no_show_rate"),
                     "revenue_leakage")
             .orderBy(F.coalesce(order[F.col("lead_band")], F.lit(99)), "lead_band"))
+
+
+def no_show_by_age_group(clean: DataFrame) -> DataFrame:
+    """No-show rate and lost revenue per specialty and patient age group (NULL its own group)."""
+    groups = (clean.groupBy("specialty_name", "age_group")
+              .agg(F.count(F.lit(1)).alias("appointments"),
+                   F.sum("is_no_show").cast("bigint").alias("no_show_appointments"),
+                   M.money(F.sum("revenue_lost")).alias("revenue_leakage")))
+    return (groups.select(
+                "specialty_name", "age_group", "appointments", "no_show_appointments",
+                M.count_ratio(F.col("no_show_appointments"), F.col("appointments")).alias("no_show_rate"),
+                "revenue_leakage")
+            .orderBy("specialty_name", F.col("age_group").asc_nulls_last()))
+
+
+def clinic_channel_mix(clean: DataFrame) -> DataFrame:
+    """Each standardized channel's share of a clinic's bookings per slot month.
+
+    The share's denominator is a window over the few channel rows of one
+    clinic and month, after aggregation.
+    """
+    keys = ["clinic_id", "clinic_name", "month_start"]
+    per_channel = (clean.withColumn("month_start", F.trunc("slot_date", "month"))
+                   .groupBy(*keys, "source_channel")
+                   .agg(F.count(F.lit(1)).alias("bookings")))
+    total = F.sum("bookings").over(Window.partitionBy("clinic_id", "month_start"))
+    return (per_channel.withColumn("clinic_month_bookings", total)
+            .withColumn("channel_share",
+                        M.count_ratio(F.col("bookings"), F.col("clinic_month_bookings")))
+            .select(*keys, "source_channel", "bookings", "clinic_month_bookings", "channel_share")
+            .orderBy("clinic_id", "month_start", F.col("bookings").desc(), "source_channel"))

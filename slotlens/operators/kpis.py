@@ -158,3 +158,21 @@ def unused_capacity_by_time_block(fact: DataFrame) -> DataFrame:
                     M.count_ratio(F.col("unused_slots"), F.col("available_slots")).alias("unused_share"),
                     F.coalesce(F.col("_lost"), F.lit(0)).cast("decimal(18,2)").alias("lost_capacity_value"))
             .orderBy(F.col("lost_capacity_value").desc(), *keys))
+
+
+def doctor_blocked_capacity(fact: DataFrame) -> DataFrame:
+    """Blocked slots per doctor and slot month, and the bookings still attached to them.
+
+    blocked_slots counts distinct blocked slots; bookings_on_blocked counts
+    clean bookings on them; blocked_fee_value sums the standard fee of the
+    blocked slots. Doctors and months without a blocked slot are absent.
+    """
+    keys = ["doctor_id", "doctor_name", "month_start"]
+    blocked = fact.where(F.col("is_available") == 0)
+    per_slot = (blocked.groupBy(*keys, "slot_id", "standard_fee")
+                .agg(F.count("appointment_id").alias("_bookings")))
+    return (per_slot.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("blocked_slots"),
+                 F.sum("_bookings").cast("bigint").alias("bookings_on_blocked"),
+                 F.sum("standard_fee").cast("decimal(18,2)").alias("blocked_fee_value"))
+            .orderBy("doctor_id", "month_start"))

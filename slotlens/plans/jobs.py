@@ -347,3 +347,15 @@ def full_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def no_show_by_lead_band(spark: SparkSession, folder: str) -> DataFrame:
     return A.no_show_by_lead_band(_clean_of(spark, folder))
+
+
+def no_show_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    return A.no_show_by_age_group(_clean_of(spark, folder))
+
+
+def clinic_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return A.clinic_channel_mix(_clean_of(spark, folder))
+
+
+def doctor_blocked_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    return K.doctor_blocked_capacity(_fact_of(spark, folder))
