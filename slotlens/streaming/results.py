@@ -29,9 +29,20 @@ from slotlens.tables import Tables
 
 
 def _slots_of(tables: Tables, months: Months) -> Tables:
-    month = F.trunc("slot_date", "month")
-    dated = [m for m in months if m is not None]
-    slots = tables.slots.where(month.isin(dated)) if dated else tables.slots.limit(0)
+    """Tables with only the slots of `months`.
+
+    Besides the exact month test, a plain range on slot_date is added so the
+    filter is pushed into the Parquet scan and row groups outside the range are
+    skipped.
+    """
+    dated = sorted(m for m in months if m is not None)
+    if not dated:
+        return tables.with_table("slots", tables.slots.limit(0))
+    last = dated[-1]
+    end = (last.replace(year=last.year + 1, month=1) if last.month == 12
+           else last.replace(month=last.month + 1))
+    slots = tables.slots.where((F.col("slot_date") >= F.lit(dated[0])) & (F.col("slot_date") < F.lit(end))
+                               & F.trunc("slot_date", "month").isin(dated))
     return tables.with_table("slots", slots)
 
 
