@@ -17,13 +17,22 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, as set by `spark.checkpoint.dir`."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, as set by `spark.checkpoint.dir`.
+
+    A classic session reports the folder it actually uses (a unique folder
+    under the setting); a session without a SparkContext handle, such as a
+    Spark Connect client, uses the setting itself.
+    """
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    folder = context.getCheckpointDir() if context is not None else None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
+        if folder and context is not None:
+            context.setCheckpointDir(folder)
+            folder = context.getCheckpointDir()
     if not folder:
         raise NoSharedFolder(
             "spark.checkpoint.dir is not set; point it at a folder all executors can reach")
