@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotlens.sources.workspace import shared_folder
+
 
 WINDOW_ROWS = 1_000_000
 
@@ -35,6 +37,7 @@ def rows_before(df: DataFrame, order: Sequence[Column], weight: Column | None =
     `order` should be a total order; rows equal under it are numbered in an
     arbitrary but fixed order.
     """
+    shared_folder(df.sparkSession)
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
     placed = (df.withColumn("_w", w)
               .repartitionByRange(_partitions(df, partitions), *order)
@@ -55,6 +58,7 @@ def rows_before(df: DataFrame, order: Sequence[Column], weight: Column | None =
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str,
                       partitions: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """1..n in `order` (made total by the caller's tie-breakers)."""
+    shared_folder(df.sparkSession)
     df = df.checkpoint(eager=True)
     if df.count() <= window_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
@@ -70,6 +74,7 @@ def global_rank(df: DataFrame, value: str, descending: bool, name: str,
     """
     col = F.col(value)
     order = [col.desc_nulls_last() if descending else col.asc_nulls_last()]
+    shared_folder(df.sparkSession)
     df = df.checkpoint(eager=True)
     if df.count() <= window_rows:
         return df.withColumn(name, F.rank().over(Window.orderBy(*order)))

@@ -7,6 +7,7 @@ executors could not see and which would not survive the loss of this machine.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
         if folder and context is not None:
             context.setCheckpointDir(folder)
             folder = context.getCheckpointDir()
+    if not folder and context is not None and context.master.startswith("local"):
+        # In local mode this machine is the whole cluster, so a local folder
+        # is shared by every executor; on a cluster the setting is required.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="slotlens-"))
+        folder = context.getCheckpointDir()
     if not folder:
         raise NoSharedFolder(
             "spark.checkpoint.dir is not set; point it at a folder all executors can reach")
