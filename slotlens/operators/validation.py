@@ -85,15 +85,31 @@ def check_string_lengths(tables: Tables) -> DataFrame:
     return _union(parts).orderBy("table_name", "column_name")
 
 
+def column_checks(tables: Tables) -> DataFrame:
+    """NOT NULL and length violations of every table, from one aggregation per table."""
+    parts = []
+    for t in NOT_NULL:
+        counts = {("not_null", c): F.count_if(F.col(c).isNull()) for c in NOT_NULL[t]}
+        counts.update({("max_length", c): F.count_if(F.length(c) > n)
+                       for c, n in MAX_LENGTHS.get(t, {}).items()})
+        if not counts:
+            continue
+        agg = tables.get(t).agg(*[e.alias(f"_{i}") for i, e in enumerate(counts.values())])
+        rows = [F.struct(F.lit(check).alias("check"), F.lit(col).alias("subject"),
+                         F.col(f"_{i}").cast("bigint").alias("violations"))
+                for i, (check, col) in enumerate(counts)]
+        parts.append(agg.select(F.explode(F.array(*rows)).alias("_r"))
+                     .select(F.lit(t).alias("table_name"), "_r.check", "_r.subject", "_r.violations"))
+    return _union(parts)
+
+
 def validation_report(tables: Tables) -> DataFrame:
     """One row per declared constraint: (table_name, check, subject, violations).
 
-    unique counts distinct values seen more than once; foreign_key counts
-    orphan child rows and names its subject child.column.
+    NOT NULL and length checks share one scan per table; unique counts
+    distinct values seen more than once; foreign_key counts orphan child rows
+    and names its subject child.column.
     """
-    not_null = check_not_null(tables).select(
-        "table_name", F.lit("not_null").alias("check"), F.col("column_name").alias("subject"),
-        "violations")
     unique = _union([
         tables.get(t).where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.count_if(F.col("_n") > 1).alias("violations"))
@@ -105,10 +121,7 @@ def validation_report(tables: Tables) -> DataFrame:
         .select(F.lit(child).alias("table_name"), F.lit("foreign_key").alias("check"),
                 F.lit(f"{child}.{col}").alias("subject"), "violations")
         for child, col, parent in FOREIGN_KEYS])
-    lengths = check_string_lengths(tables).select(
-        "table_name", F.lit("max_length").alias("check"), F.col("column_name").alias("subject"),
-        "violations")
-    return (_union([not_null, unique, foreign, lengths])
+    return (_union([column_checks(tables), unique, foreign])
             .withColumn("violations", F.col("violations").cast("bigint"))
             .orderBy("table_name", "check", "subject"))
 
