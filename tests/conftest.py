@@ -19,7 +19,11 @@ def data_dir() -> str:
 
 
 def scale_dir(name: str) -> str:
-    return os.path.join(data_dir(), name)
+    """A table folder under TEST_DATA_DIR; tests of a folder that is absent are skipped."""
+    path = os.path.join(data_dir(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
