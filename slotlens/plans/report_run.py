@@ -21,7 +21,12 @@ from slotlens.operators import kpis as K
 from slotlens.operators import opportunities as O
 from slotlens.operators import profiling as P
 from slotlens.operators import validation as V
-from slotlens.operators.cleaning import CLEAN_COLUMNS, appointments_clean, slot_dimension
+from slotlens.operators.cleaning import (
+    CLEAN_COLUMNS,
+    appointments_clean,
+    slot_dimension,
+    small_dimensions,
+)
 from slotlens.operators.facts import FACT_COLUMNS, slot_fact_from_clean
 from slotlens.sources import catalog
 from slotlens.sources.parquet import write_table
@@ -69,8 +74,9 @@ def run_report(spark: SparkSession, folder: str, out: str, parallel: int = 4) ->
     reports.update({f"{out}/profiling/{name}": profile(tables) for name, profile in PROFILES.items()})
     write_all(reports, parallel)
 
-    slot_dim = slot_dimension(tables)
-    clean = _written(spark, appointments_clean(tables, slot_dim), f"{out}/appointments_clean")
+    small = small_dimensions(tables)
+    slot_dim = slot_dimension(tables, small)
+    clean = _written(spark, appointments_clean(tables, slot_dim, small), f"{out}/appointments_clean")
     clean = clean.select(*CLEAN_COLUMNS)
     fact = _written(spark, slot_fact_from_clean(slot_dim, clean), f"{out}/slot_fact",
                     partition_by="month_start").select(*FACT_COLUMNS)
