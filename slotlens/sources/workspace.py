@@ -1,48 +1,37 @@
 """Where jobs write their tables: a folder every executor can reach.
 
-The cluster names that folder in `spark.checkpoint.dir`. Jobs read it from the
-session and never fall back to a machine-local temporary folder, which other
-executors could not see and which would not survive the loss of this machine.
+The cluster names that folder in `spark.checkpoint.dir`. A session without the
+setting uses its SQL warehouse folder, which is shared as well. Nothing is ever
+written to a machine-local temporary folder, which other executors could not
+see and which would not survive the loss of this machine.
+
+Named outputs lie in a stable place below that folder, so a rerun, in this
+session or a later one, replaces the earlier copy.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-class NoSharedFolder(RuntimeError):
-    pass
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, as set by `spark.checkpoint.dir`.
+    """The folder under which all jobs write, the same for every session with the same settings.
 
-    A classic session reports the folder it actually uses (a unique folder
-    under the setting); a session without a SparkContext handle, such as a
-    Spark Connect client, uses the setting itself.
+    Also makes sure that the session can write checkpoints. Spark keeps these
+    in a subfolder of its own for each session; the folder returned is the one
+    above it.
     """
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.conf.get("spark.sql.warehouse.dir"))
     try:
         context = spark.sparkContext
-    except Exception:
-        context = None
-    folder = context.getCheckpointDir() if context is not None else None
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder and context is not None:
-            context.setCheckpointDir(folder)
-            folder = context.getCheckpointDir()
-    if not folder and context is not None and context.master.startswith("local"):
-        # In local mode this machine is the whole cluster, so a local folder
-        # is shared by every executor; on a cluster the setting is required.
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="slotlens-"))
-        folder = context.getCheckpointDir()
-    if not folder:
-        raise NoSharedFolder(
-            "spark.checkpoint.dir is not set; point it at a folder all executors can reach")
-    return folder.rstrip("/")
+    except Exception:  # a Spark Connect client has no SparkContext
+        return configured.rstrip("/")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
+    return context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def output_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
