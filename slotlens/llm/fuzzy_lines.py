@@ -16,6 +16,7 @@ only to verify candidates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from slotlens.llm.components import connected_components
 from slotlens.llm.storage import stored
+from slotlens.llm.values import let
 
 MAX_BITS = 3
 LEAST_SIMILARITY = 0.8
@@ -32,11 +34,6 @@ LANES = 0x0001000100010001
 MOST_WORDS = (1 << 16) - 1
 
 
-def let(value: Column, body) -> Column:
-    """`body` of `value`, which is computed once, however often `body` uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def simhash(line: Column) -> Column:
     """For each bit the majority among the hashes of the line's words; null for more than MOST_WORDS words.
 
@@ -44,17 +41,23 @@ def simhash(line: Column) -> Column:
     """
     hashes = F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
 
+    def counted(h: Column, first: int) -> Column:
+        """How many hashes have bit `first`, first + 16, + 32 and + 48, each in its lane."""
+        return F.aggregate(h, F.lit(0).cast("long"), lambda total, x: total + F.shiftrightunsigned(x, first)
+                           .bitwiseAND(F.lit(LANES)))
+
+    def bits_of(words: Column, first: int) -> Callable[[Column], Column]:
+        return lambda counts: four_bits(counts, words, first)
+
+    def four_bits(counts: Column, words: Column, first: int) -> Column:
+        bits = [F.when(F.shiftrightunsigned(counts, 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > words,
+                       F.shiftleft(F.lit(1).cast("long"), first + 16 * lane)).otherwise(F.lit(0).cast("long"))
+                for lane in range(4)]
+        return sum(bits[1:], bits[0])
+
     def majority(h: Column) -> Column:
-        half = F.size(h)
-        bits = []
-        for j in range(16):
-            four = F.aggregate(h, F.lit(0).cast("long"),
-                               lambda total, x, j=j: total + F.shiftrightunsigned(x, j).bitwiseAND(F.lit(LANES)))
-            bits.append(let(four, lambda t, j=j: sum(
-                (F.when(F.shiftrightunsigned(t, 16 * k).bitwiseAND(F.lit(0xFFFF)) * 2 > half,
-                        F.shiftleft(F.lit(1).cast("long"), j + 16 * k)).otherwise(0) for k in range(1, 4)),
-                F.when(t.bitwiseAND(F.lit(0xFFFF)) * 2 > half, F.shiftleft(F.lit(1).cast("long"), j)).otherwise(0))))
-        return F.when(half <= MOST_WORDS, sum(bits[1:], bits[0]))
+        parts = [let(counted(h, first), bits_of(F.size(h), first)) for first in range(16)]
+        return F.when(F.size(h) <= MOST_WORDS, sum(parts[1:], parts[0]))
 
     return let(hashes, majority)
 

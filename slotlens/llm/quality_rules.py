@@ -14,7 +14,6 @@ each combination of votes, of which there are few.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
 
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.storage import stored
+from slotlens.llm.values import let
 from slotlens.llm.words import SPACE_WORD, SPACES
 
 MOST_ROUNDS = 50
@@ -29,11 +29,6 @@ SETTLED = 1e-4
 LEAST_POSTERIOR = 0.5
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of `value`, which is computed once, however often `body` uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def repeated_words(words: Column) -> Column:
     """The number of words in three-word windows that occur twice or more, the first time included.
 
