@@ -13,29 +13,30 @@ def _lowest(links: DataFrame, name: str) -> DataFrame:
     return stored(links.groupBy("a").agg(F.min("b").alias("low")), name)
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node either has links to it or a single link from it."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("out")))).alias("x"))
+    tangled = ends.groupBy("x.node").agg(F.sum("x.out").alias("out"), F.count("*").alias("all"))
+    return tangled.where("out > 1 or (out = 1 and all > 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of `links` (a, b); root is the lowest node of its component.
+    """(node, root) for every node of `links` (a, b) but the roots; root is the lowest node of its component.
 
-    Alternates two steps until nothing changes. The first ties each node's
-    higher neighbours to its lowest one, the second does the same with its
-    lower neighbours. Every component becomes a star in a number of rounds that
-    grows with the logarithm of its diameter, and the number of links never
-    grows. Links of a node with itself are allowed and give that node a row.
+    Alternates two steps until every component is a star. The first ties each
+    node's higher neighbours to its lowest one, the second does the same with
+    its lower neighbours. The number of rounds grows with the logarithm of the
+    diameter, and the number of links never grows.
     """
-    nodes = links.select("a").unionByName(links.select(F.col("b").alias("a"))).distinct()
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
-    while True:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        higher = (both.join(_lowest(both, "links-low"), "a").where("b > a")
-                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        higher = stored(higher, "links-high")
+        higher = stored(both.join(_lowest(both, "links-low"), "a").where("b > a")
+                        .select(F.col("b").alias("a"), F.least("a", "low").alias("b")), "links-high")
         lower = higher.join(_lowest(higher, "links-low"), "a")
-        tied = lower.select("a", F.col("low").alias("b")).unionByName(
-            lower.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct()
-        tied = stored(tied, "links")
-        same = tied.join(links, ["a", "b"], "left_anti").isEmpty() and links.join(tied, ["a", "b"], "left_anti").isEmpty()
-        links = tied
-        if same:
-            return (nodes.join(links, "a", "left")
-                    .select(F.col("a").alias("node"), F.coalesce("b", "a").alias("root")))
+        links = stored(lower.select(F.explode(F.array(
+            F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
+            .select("x.*").where("a <> b").distinct(), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -10,13 +10,12 @@ Lines that share blocks are first compared with one of them only, which gathers
 the variants of a common line into groups. After that, only lines of different
 groups are compared, so a common line never costs all pairs of its variants.
 
-All steps are Spark expressions and joins. Line texts are shuffled once, and
-only to verify candidates.
+All steps are Spark expressions and joins. Line texts are read again only to
+verify candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -30,36 +29,43 @@ MAX_BITS = 3
 LEAST_SIMILARITY = 0.8
 # (first bit, number of bits) of each block
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-LANES = 0x0001000100010001
-MOST_WORDS = (1 << 16) - 1
 
 
 def simhash(line: Column) -> Column:
-    """For each bit the majority among the hashes of the line's words; null for more than MOST_WORDS words.
+    """For each bit the majority among the hashes of the line's words.
 
-    One long counts four bits at a time, in lanes of 16 bits.
+    One long counts several bits at a time, each in a lane of its own; lines of
+    many words get wider lanes. No lane fills its highest bit, so no sum overflows.
     """
     hashes = F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
 
-    def counted(h: Column, first: int) -> Column:
-        """How many hashes have bit `first`, first + 16, + 32 and + 48, each in its lane."""
-        return F.aggregate(h, F.lit(0).cast("long"), lambda total, x: total + F.shiftrightunsigned(x, first)
-                           .bitwiseAND(F.lit(LANES)))
+    def majority(h: Column) -> Column:
+        return (F.when(F.size(h) < 1 << 7, _majority(h, 8)).when(F.size(h) < 1 << 15, _majority(h, 16))
+                .otherwise(_majority(h, 32)))
 
-    def bits_of(words: Column, first: int) -> Callable[[Column], Column]:
-        return lambda counts: four_bits(counts, words, first)
+    return let(hashes, majority)
 
-    def four_bits(counts: Column, words: Column, first: int) -> Column:
-        bits = [F.when(F.shiftrightunsigned(counts, 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > words,
-                       F.shiftleft(F.lit(1).cast("long"), first + 16 * lane)).otherwise(F.lit(0).cast("long"))
-                for lane in range(4)]
-        return sum(bits[1:], bits[0])
 
-    def majority(h: Column) -> Column:
-        parts = [let(counted(h, first), bits_of(F.size(h), first)) for first in range(16)]
-        return F.when(F.size(h) <= MOST_WORDS, sum(parts[1:], parts[0]))
+def _majority(hashes: Column, width: int) -> Column:
+    """The majority bits, counted in lanes of `width` bits."""
+    lanes, full = 64 // width, (1 << width) - 1
+    ones = sum(1 << width * lane for lane in range(lanes))
 
-    return let(hashes, majority)
+    def counted(first: int) -> Column:
+        """How many hashes have bit `first`, first + width and so on, each in its lane."""
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total + F.shiftrightunsigned(x, first)
+                           .bitwiseAND(F.lit(ones)))
+
+    def bits(first: int) -> Column:
+        def in_lanes(counts: Column) -> Column:
+            found = [F.when(F.shiftrightunsigned(counts, width * lane).bitwiseAND(F.lit(full)) * 2 > F.size(hashes),
+                            F.shiftleft(F.lit(1).cast("long"), first + width * lane)).otherwise(F.lit(0).cast("long"))
+                     for lane in range(lanes)]
+            return sum(found[1:], found[0])
+        return let(counted(first), in_lanes)
+
+    parts = [bits(first) for first in range(width)]
+    return sum(parts[1:], parts[0])
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
@@ -78,12 +84,20 @@ def shared_blocks(prints: DataFrame) -> DataFrame:
     keys = [F.shiftleft(block(*a), 13).bitwiseOR(block(*b)).bitwiseOR(F.lit(n << 26))
             for n, (a, b) in enumerate(combinations(BLOCKS, 2))]
     keyed = prints.select("id", "print", F.explode(F.array(*keys)).alias("key"))
-    crowded = keyed.groupBy("key").agg(F.count("*").alias("lines"), F.min("id").alias("lead")).where("lines > 1")
+    crowded = keyed.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct("id", "print")).alias("lead")).where("lines > 1")
     return keyed.join(stored(crowded.drop("lines"), "shared-blocks"), "key")
 
 
-def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _near(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
+
+
+def similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of line ids whose edit similarity is high enough."""
+    pairs = stored(pairs, "line-pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(document_lines(documents).select("id", "line").join(stored(needed, "paired-lines"), "id", "left_semi")
+                   .dropDuplicates(["id"]), "line-texts")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
     longest = F.greatest(F.length("line_a"), F.length("line_b"))
@@ -97,27 +111,24 @@ def line_groups(documents: DataFrame) -> DataFrame:
 
     group_doc and group_line name the first line of its group, by doc_id and
     line number; kept is true for that line alone. Lines without words are
-    left out; a null or empty text has none. A line of more than 65,535 words
-    is compared for equality only. Of repeated rows with one doc_id, each keeps
-    the same lines.
+    left out; a null or empty text has none. Of repeated rows with one doc_id,
+    each keeps the same lines.
     """
     lines = stored(document_lines(documents).select("doc_id", "line_no", "id", simhash(F.col("line")).alias("print")), "lines")
     firsts = stored(lines.groupBy("id", "print").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no")).alias("first")), "distinct-lines")
-    shared = stored(shared_blocks(firsts.where("print is not null").select("id", "print")), "line-blocks")
-    texts = stored(document_lines(documents).select("id", "line").join(shared.select("id").distinct(), "id", "left_semi")
-                   .dropDuplicates(["id"]), "line-texts")
-
-    leads = shared.select("key", F.col("lead").alias("a"), F.col("id").alias("b")).where("a <> b").select("a", "b").distinct()
-    links = stored(similar(leads, texts), "line-links")
+    shared = stored(shared_blocks(firsts.select("id", "print")), "line-blocks")
+    leads = shared.where((F.col("id") != F.col("lead.id")) & _near("print", "lead.print")).select(
+        F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
+    links = stored(similar(leads, documents), "line-links")
     groups = stored(connected_components(links), "line-groups")
     grouped = stored(shared.join(groups, shared["id"] == groups["node"], "left")
                      .select("key", "id", "print", F.coalesce("root", "id").alias("root")), "grouped-blocks")
     other = grouped.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "print", "root")])
     pairs = (grouped.join(other, "key")
-             .where((F.col("root") < F.col("root_b")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("print_b"))) <= MAX_BITS))
+             .where((F.col("root") < F.col("root_b")) & (_near("print", "print_b")))
              .select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct())
-    links = stored(links.unionByName(similar(pairs, texts)), "line-links")
+    links = stored(links.unionByName(similar(pairs, documents)), "line-links")
     groups = stored(connected_components(links), "line-groups")
 
     rooted = firsts.join(groups, firsts["id"] == groups["node"], "left").select(

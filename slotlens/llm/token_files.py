@@ -31,6 +31,7 @@ from slotlens.sources.workspace import output_folder
 
 END_ID = 2
 CACHED_WORDS = 1_000_000
+WORDS_AT_ONCE = 10_000
 IDS_PER_BLOCK = 1 << 20
 BYTES_PER_PARTITION = 64 << 20
 
@@ -64,11 +65,12 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-def splits_at_spaces(description: str) -> bool:
-    """Whether a tokenizer drops white space and never looks across it, so that words can be encoded alone."""
-    settings = json.loads(description)
-    parts = (settings.get("pre_tokenizer") or {}).get("pretokenizers", [])
-    return bool(parts) and parts[0].get("type") == "Split" and parts[0].get("invert") and r"^\s" in str(parts[0])
+def splits_words(description: str) -> bool:
+    """Whether a tokenizer drops white space and splits letters from punctuation, so that words can be encoded alone."""
+    first = ((json.loads(description).get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+    kept = first.get("pattern", {}).get("Regex", "")
+    punctuation = r"[^\s\p{L}\p{N}]+"
+    return first.get("behavior") == "Removed" and punctuation in kept and r"\s" not in kept.replace(punctuation, "")
 
 
 class TextEncoder:
@@ -76,12 +78,20 @@ class TextEncoder:
 
     def __init__(self, path: str, kind: str):
         self.tokenizer, self.kind = load_tokenizer(path), kind
-        self.by_word = splits_at_spaces(self.tokenizer.to_str())
+        self.by_word = splits_words(self.tokenizer.to_str())
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.kind).tobytes() for e in found]
+        return [np.array(e.ids, self.kind).tobytes() for i in range(0, len(texts), WORDS_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + WORDS_AT_ONCE], add_special_tokens=False)]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Adds words to those known; a full stop or comma after a letter or digit is a token of its own."""
+        ends = [w[-1:] if w[-1:] in (b".", b",") and w[-2:-1].isalnum() else b"" for w in words]
+        bare = [w[:len(w) - len(end)] for w, end in zip(words, ends, strict=True)]
+        new = list({*bare, b".", b","}.difference(self.known))
+        self.known.update(zip(new, self.encode([w.decode() for w in new]), strict=True))
+        self.known.update((w, self.known[b] + self.known[end]) for w, b, end in zip(words, bare, ends, strict=True) if end)
 
     def encode_texts(self, texts: list[bytes]) -> Iterator[bytes]:
         if not self.by_word:
@@ -94,7 +104,7 @@ class TextEncoder:
                 if len(self.known) > CACHED_WORDS:
                     self.known.clear()
                     new = list({*words})
-                self.known.update(zip(new, self.encode([w.decode() for w in new]), strict=True))
+                self.learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
