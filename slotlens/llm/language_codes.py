@@ -49,6 +49,8 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
     Up to five languages get every possible split into two groups. More get
     random splits, the best of some draws by their smallest distance.
     """
+    if not languages:
+        return np.zeros((0, 0), np.int8)
     if languages <= 5:
         splits = [[1 if s >> k & 1 else -1 for k in range(languages)] for s in range(1, 1 << (languages - 1))]
         return np.array(splits, np.int8).reshape(-1, languages).T
