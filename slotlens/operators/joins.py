@@ -1,58 +1,47 @@
 """Joining facts to a dimension table that is unique on its key, safely at any size.
 
-A dimension small enough is broadcast, after a bounded check of its row count
-(at most `broadcast_rows + 1` rows are read). A larger one is joined by
+A dimension small enough is broadcast, after a count of its rows. A larger one is joined by
 shuffle, but a key held by a large share of the facts (the shared walk-in
 patient record, the telehealth doctor pool) would put all its rows in one
 task. Such hot keys are found first: the most frequent keys of the fact side's
-key column, counted with map-side combining and cut to at most `max_hot` by a
-distributed top-k. Fact rows with a hot key join the matching dimension rows
-(at most `max_hot`, since the key is unique) by broadcast, with no shuffle;
+key column, counted with map-side combining. A hot key holds `hot_rows` rows or
+more, so there are at most as many as the facts have rows, divided by that
+number. Fact rows with a hot key join the matching dimension rows (one each,
+since the key is unique) by broadcast, with no shuffle;
 all other rows take the shuffled join. No row is dropped or duplicated: the two
 branches split the facts by key.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 2_000_000
-MAX_HOT_KEYS = 64
 HOT_KEY_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True if `df` has at most `rows` rows; reads no more than rows + 1 of them."""
-    return df.limit(rows + 1).count() <= rows
+    return df.count() <= rows
 
 
 def small_tables(frames: dict[str, DataFrame], rows: int = BROADCAST_ROWS) -> set[str]:
-    """Names of the frames with at most `rows` rows, checked in one job.
-
-    Each frame contributes at most rows + 1 rows to the count.
-    """
-    names = list(frames)
-    parts = [df.limit(rows + 1).select(F.lit(i).alias("_t")) for i, df in enumerate(frames.values())]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = union.agg(*[F.count_if(F.col("_t") == i).alias(f"n{i}") for i in range(len(names))]).first()
-    return {name for i, name in enumerate(names) if counts[f"n{i}"] <= rows}
+    """Names of the frames with at most `rows` rows, counted in one job."""
+    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("name"), "rows") for name, df in frames.items()]
+    return {r.name for r in reduce(DataFrame.unionAll, counts).collect() if r["rows"] <= rows}
 
 
-def hot_keys(keys: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS,
-             min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Up to `max_hot` key values held by at least `min_rows` rows of `keys`."""
+def hot_keys(keys: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The key values held by at least `min_rows` rows of `keys`."""
     counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") >= min_rows)
-            .orderBy(F.col("_rows").desc(), F.col(key)).limit(max_hot).select(key))
+    return counts.where(F.col("_rows") >= min_rows).select(key)
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                 key_source: DataFrame | None = None, small: bool | None = None,
-                broadcast_rows: int = BROADCAST_ROWS, max_hot: int = MAX_HOT_KEYS,
-                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                broadcast_rows: int = BROADCAST_ROWS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """`facts` joined to `dim` on `key` (`inner` or `left`); `dim` holds each key once.
 
     `key_source` is a cheap DataFrame holding the facts' key column (for example
@@ -65,7 +54,7 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     if small:
         return facts.join(F.broadcast(dim), key, how)
     source = (key_source if key_source is not None else facts).select(key)
-    hot = F.broadcast(hot_keys(source, key, max_hot, hot_rows))
+    hot = F.broadcast(hot_keys(source, key, hot_rows))
     hot_facts = facts.join(hot, key, "left_semi")
     cold_facts = facts.join(hot, key, "left_anti")
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.functions import standardize as S
+from slotlens.operators.validation import rows_without_parent
 from slotlens.schemas import BOOKING_KEY
 from slotlens.sources.parquet import row_counts
 from slotlens.tables import Tables
@@ -123,14 +124,14 @@ def clinic_slot_profile(slots: DataFrame, clinics: DataFrame, raw: DataFrame) ->
 def orphan_bookings(raw: DataFrame, slots: DataFrame, patients: DataFrame) -> DataFrame:
     """Raw rows whose slot is missing, and whose patient is NULL or missing.
 
-    Parent keys are made distinct before the left joins, so a repeated slot row
-    never counts a booking twice.
+    Rows are counted per key first, so no task gets all rows of a common key.
     """
-    slot_keys = slots.select("slot_id").distinct().withColumn("_slot", F.lit(True))
-    patient_keys = patients.select("patient_id").distinct().withColumn("_patient", F.lit(True))
-    joined = (raw.select("slot_id", "patient_id")
-              .join(slot_keys, "slot_id", "left")
-              .join(patient_keys, "patient_id", "left"))
-    return joined.agg(
-        F.count_if(F.col("_slot").isNull()).alias("appointments_without_slot"),
-        F.count_if(F.col("_patient").isNull()).alias("appointments_without_patient"))
+    missing = [rows_without_parent(raw, column, parents).select(F.lit(column).alias("key"), "rows")
+               for column, parents in (("slot_id", slots), ("patient_id", patients))]
+    counted = missing[0].unionByName(missing[1])
+
+    def rows(column: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("key") == column, F.col("rows"))), F.lit(0))
+
+    return counted.agg(rows("slot_id").alias("appointments_without_slot"),
+                       rows("patient_id").alias("appointments_without_patient"))

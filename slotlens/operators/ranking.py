@@ -1,14 +1,12 @@
 """Global row numbers and ranks without moving an unbounded number of rows into one task.
 
-A window with no PARTITION BY sorts all its rows in a single task. The input
-is checkpointed first, so it is computed once and its row count is cheap. Up
-to `WINDOW_ROWS` rows, that single ordered task is kept (it is bounded).
-Beyond it, the rows are range-partitioned on the sort order and checkpointed,
-so each row's partition is fixed; every partition numbers its own rows, and
-partition offsets come from the per-partition counts, one small row per
-partition. Ranks (ties share a rank, gaps follow) are row positions of the
-first row of each distinct value, computed the same way over the distinct
-values with their counts as weights.
+A window with no PARTITION BY sorts all its rows in a single task. Instead, the
+rows are range-partitioned on the sort order and checkpointed, so each row's
+partition is fixed; every partition numbers its own rows, and partition offsets
+come from the per-partition counts, one small row per partition. Ranks (ties
+share a rank, gaps follow) are row positions of the first row of each distinct
+value, computed the same way over the distinct values with their counts as
+weights.
 """
 
 from __future__ import annotations
@@ -21,9 +19,6 @@ from pyspark.sql import functions as F
 from slotlens.sources.workspace import shared_folder
 
 
-WINDOW_ROWS = 1_000_000
-
-
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -56,18 +51,14 @@ def rows_before(df: DataFrame, order: Sequence[Column], weight: Column | None =
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str,
-                      partitions: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """1..n in `order` (made total by the caller's tie-breakers)."""
-    shared_folder(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    if df.count() <= window_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     numbered = rows_before(df, order, name="_before", partitions=partitions)
     return numbered.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before")
 
 
 def global_rank(df: DataFrame, value: str, descending: bool, name: str,
-                partitions: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """SQL RANK() over `value`: 1 + the number of rows with a value ordered before it.
 
     NULL values sort last and share one rank.
@@ -76,8 +67,6 @@ def global_rank(df: DataFrame, value: str, descending: bool, name: str,
     order = [col.desc_nulls_last() if descending else col.asc_nulls_last()]
     shared_folder(df.sparkSession)
     df = df.checkpoint(eager=True)
-    if df.count() <= window_rows:
-        return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     firsts = rows_before(counts, order, weight=F.col("_n"), name="_before", partitions=partitions)
     ranks = firsts.select(F.col(value).alias("_v"), (F.col("_before") + 1).cast("int").alias(name))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.schemas import FOREIGN_KEYS, MAX_LENGTHS, NOT_NULL, UNIQUE_KEYS
+from slotlens.sources.workspace import shared_folder
 from slotlens.tables import Tables
 
 # Required columns of the feed for the quarantine rules; the attributes may be NULL.
@@ -57,12 +58,20 @@ def check_unique_keys(tables: Tables) -> DataFrame:
     return _union(parts).orderBy("table_name", "key_column", "key_value")
 
 
+def rows_without_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """(column, rows): the key values that `parents` lacks, NULL included, with their number of rows.
+
+    Rows are counted per key before the join, so a key that very many rows
+    hold reaches it as one row.
+    """
+    return (rows.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+            .join(parents.select(column), column, "left_anti"))
+
+
 def foreign_key_violations(tables: Tables, child: str, column: str, parent: str) -> DataFrame:
     """Child rows (repeats counted) whose non-NULL reference has no parent row."""
-    keys = tables.get(parent).select(column).where(F.col(column).isNotNull()).distinct()
-    return (tables.get(child).select(column).where(F.col(column).isNotNull())
-            .join(keys, column, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations")))
+    return (rows_without_parent(tables.get(child).where(F.col(column).isNotNull()), column, tables.get(parent))
+            .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations")))
 
 
 def check_foreign_keys(tables: Tables) -> DataFrame:
@@ -127,17 +136,20 @@ def validation_report(tables: Tables) -> DataFrame:
 
 
 def flag_feed_rows(raw: DataFrame, slots: DataFrame, patients: DataFrame) -> DataFrame:
-    """The raw feed with `reasons`, the array of rules each row breaks (empty if none)."""
-    slot_keys = slots.select("slot_id").distinct().withColumn("_slot", F.lit(True))
-    patient_keys = patients.select("patient_id").distinct().withColumn("_patient", F.lit(True))
+    """The raw feed with `reasons`, the array of rules each row breaks (empty if none).
+
+    Missing keys are found first and checkpointed. The feed is joined with
+    these few only, in a join whose large partitions Spark can split.
+    """
+    shared_folder(raw.sparkSession)
+    no_slot = rows_without_parent(raw, "slot_id", slots).select("slot_id", F.lit(True).alias("_no_slot")).checkpoint()
+    no_patient = (rows_without_parent(raw, "patient_id", patients)
+                  .select("patient_id", F.lit(True).alias("_no_patient")).checkpoint())
     limits = MAX_LENGTHS["appointments_raw"]
-    joined = (raw.join(slot_keys, "slot_id", "left")
-              .join(patient_keys, "patient_id", "left"))
+    joined = raw.join(no_slot, "slot_id", "left").join(no_patient, "patient_id", "left")
     rules = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in FEED_REQUIRED]
-    rules.append(F.when(F.col("slot_id").isNotNull() & F.col("_slot").isNull(),
-                        F.lit("orphan:slot_id")))
-    rules.append(F.when(F.col("patient_id").isNotNull() & F.col("_patient").isNull(),
-                        F.lit("orphan:patient_id")))
+    rules.append(F.when(F.col("_no_slot"), F.lit("orphan:slot_id")))
+    rules.append(F.when(F.col("_no_patient"), F.lit("orphan:patient_id")))
     rules += [F.when(F.length(c) > n, F.lit(f"too_long:{c}")) for c, n in limits.items()]
     reasons = F.filter(F.array(*rules), lambda r: r.isNotNull())
     return joined.withColumn("reasons", reasons).select(*raw.columns, "reasons")

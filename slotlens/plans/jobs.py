@@ -47,9 +47,9 @@ def appointments_clean(spark: SparkSession, folder: str) -> DataFrame:
 def slot_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The slot fact, written partitioned by month_start and read back."""
     path = output_folder(spark, "slot_fact", fresh=True)
-    parquet.write_table(_fact_of(spark, folder), path, partition_by="month_start")
-    from slotlens.operators.facts import FACT_COLUMNS
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    fact = _fact_of(spark, folder)
+    parquet.write_table(fact, path, partition_by="month_start")
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
 def dedupe_bookings(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ PROFILES: dict[str, Callable[[Tables], DataFrame]] = {
 
 def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_all(outputs: dict[str, DataFrame], parallel: int) -> None:
@@ -85,14 +85,15 @@ def run_report(spark: SparkSession, folder: str, out: str, parallel: int = 4) ->
     parts = K.action_partials(fact)
     specialty = K.specialty_performance(parts=parts)
     opportunities = O.all_opportunities(fact)
-    catalog.register_views({
-        "v_appointments_clean": clean,
-        "v_slot_fact": fact,
+    views = {
         "v_monthly_kpis": monthly,
         "v_specialty_performance": specialty,
         "v_clinic_performance": K.clinic_performance(parts=parts),
         "v_action_opportunities": O.action_opportunities(opportunities),
-    })
+    }
+    write_all({f"{out}/views/{name}": df for name, df in views.items()}, parallel)
+    catalog.register_views({"v_appointments_clean": clean, "v_slot_fact": fact} | {
+        name: spark.read.schema(df.schema).parquet(f"{out}/views/{name}") for name, df in views.items()})
 
     analyses = {
         "kpi_overview": A.kpi_overview(fact),

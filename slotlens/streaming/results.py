@@ -23,11 +23,20 @@ from slotlens.plans.booking_store import (
     BookingStore,
     Months,
     months_in,
-    replace_partitions,
 )
 from slotlens.tables import Tables
 
 
+def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Overwrite only the partitions present in `df`.
+
+    A stop in between can lose a report's month until the batch is applied
+    again, which recomputes it from the booking store.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
 def _slots_of(tables: Tables, months: Months) -> Tables:
     """Tables with only the slots of `months`.
 
