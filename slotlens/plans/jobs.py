@@ -1,9 +1,7 @@
-"""One job per report, each taking a session and the folder holding the tables.
+"""One job per report, each taking (spark, folder) and returning its result as a DataFrame.
 
-A job reads `{folder}/{table}.parquet` with declared schemas and returns a lazy
-DataFrame; nothing is collected. Jobs whose purpose is a written table write it
-under the session's shared folder (`spark.checkpoint.dir`) and return the table
-read back.
+Building a job may already run small Spark jobs, such as counting dimension
+rows; jobs that write tables write them before they return.
 """
 
 from __future__ import annotations
