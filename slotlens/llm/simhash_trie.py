@@ -151,6 +151,25 @@ def subtrees(prints: np.ndarray, most: int) -> Iterator[np.ndarray]:
     yield from subtrees(prints[cut:], most)
 
 
+def fill_subtrees(first: np.ndarray, last: np.ndarray, counts: np.ndarray, most: int,
+                  low: int = 0, high: int | None = None) -> Iterator[tuple[int, int]]:
+    """Runs (low, high) of sorted blocks that lie in one subtree and hold `most` fingerprints together, or a single block.
+
+    How many blocks are joined with each other thus depends on the number of
+    fingerprints alone, however many partitions Spark dealt them to.
+    """
+    high = len(first) if high is None else high
+    if high - low <= 1 or counts[low:high].sum() <= most:
+        if high > low:
+            yield low, high
+        return
+    top = int(first[low] ^ last[high - 1]).bit_length() - 1
+    cut = low + int(np.searchsorted(first[low:high], last[high - 1] >> np.uint64(top) << np.uint64(top)))
+    cut = min(cut, high - 1)  # the last block may lie on both sides
+    yield from fill_subtrees(first, last, counts, most, low, cut)
+    yield from fill_subtrees(first, last, counts, most, cut, high)
+
+
 def turned(prints: np.ndarray, by: int) -> np.ndarray:
     """The same fingerprints with their bits rotated."""
     return prints << np.uint64(by) | prints >> np.uint64(BITS - by) if by else prints
@@ -181,11 +200,18 @@ def trie_links(prints: DataFrame, count: int, turn: int, max_bits: int, half_bit
 
     blocks = stored(prints.repartitionByRange(count // (4 * size) + 1, order)
                     .mapInArrow(pack, "first long, last long, prints binary"), "trie-blocks")
-    ends = blocks.select("first", "last").toPandas().to_numpy(np.int64)  # MOST_BLOCKS, or a few times as many
-    ends = ends.view(np.uint64)
+    ends = blocks.select("first", "last", F.octet_length("prints").cast("long")).toPandas().to_numpy(np.int64)
+    ends = ends.view(np.uint64)  # a few times MOST_BLOCKS, or a row per partition
     ends = ends[np.argsort(ends[:, 0])]
-    pairs = [(int(a), int(b)) for i, j in near_blocks(ends[:, 0], ends[:, 1], half_bits)
-             for a, b in [ends[[i, j], 0].view(np.int64)]]
+    runs = np.array(list(fill_subtrees(ends[:, 0], ends[:, 1], ends[:, 2] // 8, size)), np.int64).reshape(-1, 2)
+    first, last = ends[runs[:, 0], 0], ends[runs[:, 1] - 1, 1]
+    own_run = np.repeat(first, runs[:, 1] - runs[:, 0])
+    leads = prints.sparkSession.createDataFrame(
+        list(zip(ends[:, 0].astype(np.int64).tolist(), own_run.astype(np.int64).tolist(), strict=True)), "first long, lead long")
+    blocks = stored(blocks.join(leads, "first").groupBy(F.col("lead").alias("first"))
+                    .agg(F.collect_list("prints").alias("prints")), "trie-blocks")
+    starts = first.astype(np.int64).tolist()
+    pairs = [(starts[i], starts[j]) for i, j in near_blocks(first, last, half_bits)]
     schema = "first long, other long"
     tasks = (prints.sparkSession.createDataFrame(pairs, schema)
              .join(blocks.select("first", F.col("prints").alias("a")), "first")
@@ -196,8 +222,8 @@ def trie_links(prints: DataFrame, count: int, turn: int, max_bits: int, half_bit
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in zip(batch.column("a"), batch.column("b"), strict=True):
-                a = np.frombuffer(a.as_py() or b"", np.uint64)
-                own = np.concatenate([a, np.frombuffer(b.as_py(), np.uint64)])
+                a, b = (np.sort(np.frombuffer(b"".join(x.as_py() or []), np.uint64)) for x in (a, b))
+                own = np.concatenate([a, b])
                 group = trie_groups(own, len(a), max_bits, half_bits)
                 tied = np.flatnonzero(group != np.arange(len(own)))
                 back = turned(own, BITS - turn if turn else 0).view(np.int64)

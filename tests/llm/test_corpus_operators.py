@@ -121,6 +121,21 @@ def test_trie_join_links_what_brute_force_links():
     assert (found == simhash_trie.merge_groups(np.arange(len(prints)), a, b)).all()
 
 
+def test_groups_do_not_depend_on_how_fingerprints_are_cut_into_blocks(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    centres = draw.integers(0, 1 << 63, 40, dtype=np.uint64) << np.uint64(1)
+    flips = np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, (40, 6, 2)).astype(np.uint64), axis=2)
+    prints = np.unique(np.append(centres[:, None] ^ flips, np.uint64(0)))
+    a, b = np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 4)
+    expected = simhash_trie.merge_groups(np.arange(len(prints)), a, b)
+    table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "print long")
+    for block in (4, 60, 1000):
+        monkeypatch.setattr(simhash_trie, "BLOCK", block)
+        roots = {r.print: r.root for r in simhash_trie.group_fingerprints(table).collect()}
+        found = [roots[int(p)] for p in prints.view(np.int64)]
+        assert len(set(zip(found, expected.tolist(), strict=True))) == len(set(found)) == len(set(expected.tolist()))
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     roots = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
