@@ -6,16 +6,18 @@ most; cut into five blocks, such hashes agree in two blocks at least, so a join
 on pairs of blocks finds them all. Candidates are verified by edit similarity.
 Connected lines form a group, of which the first occurrence stays.
 
-Lines that share blocks are first compared with one of them only, which gathers
-the variants of a common line into groups. After that, only lines of different
-groups are compared, so a common line never costs all pairs of its variants.
+Blocks are joined on distinct hashes, each of which stands for its lines. First
+all hashes that share blocks are compared with one of them only, which gathers
+the variants of a common line into groups. After that, only blocks that still
+hold several groups are looked at, and only lines of different groups are
+compared, so a common line never costs all pairs of its variants.
 
-All steps are Spark expressions and joins. Line texts are read again only to
-verify candidates.
+All steps are Spark expressions and joins.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,49 +25,12 @@ from pyspark.sql import functions as F
 
 from slotlens.llm.components import connected_components
 from slotlens.llm.storage import stored
-from slotlens.llm.values import let
 
 MAX_BITS = 3
 LEAST_SIMILARITY = 0.8
 # (first bit, number of bits) of each block
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-
-
-def simhash(line: Column) -> Column:
-    """For each bit the majority among the hashes of the line's words.
-
-    One long counts several bits at a time, each in a lane of its own; lines of
-    many words get wider lanes. No lane fills its highest bit, so no sum overflows.
-    """
-    hashes = F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
-
-    def majority(h: Column) -> Column:
-        return (F.when(F.size(h) < 1 << 7, _majority(h, 8)).when(F.size(h) < 1 << 15, _majority(h, 16))
-                .otherwise(_majority(h, 32)))
-
-    return let(hashes, majority)
-
-
-def _majority(hashes: Column, width: int) -> Column:
-    """The majority bits, counted in lanes of `width` bits."""
-    lanes, full = 64 // width, (1 << width) - 1
-    ones = sum(1 << width * lane for lane in range(lanes))
-
-    def counted(first: int) -> Column:
-        """How many hashes have bit `first`, first + width and so on, each in its lane."""
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total + F.shiftrightunsigned(x, first)
-                           .bitwiseAND(F.lit(ones)))
-
-    def bits(first: int) -> Column:
-        def in_lanes(counts: Column) -> Column:
-            found = [F.when(F.shiftrightunsigned(counts, width * lane).bitwiseAND(F.lit(full)) * 2 > F.size(hashes),
-                            F.shiftleft(F.lit(1).cast("long"), first + width * lane)).otherwise(F.lit(0).cast("long"))
-                     for lane in range(lanes)]
-            return sum(found[1:], found[0])
-        return let(counted(first), in_lanes)
-
-    parts = [bits(first) for first in range(width)]
-    return sum(parts[1:], parts[0])
+HALF = 32
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
@@ -76,34 +41,81 @@ def document_lines(documents: DataFrame) -> DataFrame:
             .withColumn("id", F.unhex(F.md5("line"))))
 
 
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """(doc_id, line_no, id, print): for each bit the majority among the hashes of the line's words.
+
+    A sum counts two bits at a time, one in each half of a long. Most of the
+    counting is done before the shuffle, as the words of a line lie together.
+    """
+    words = (lines.withColumn("row", F.monotonically_increasing_id())
+             .select("row", "doc_id", "line_no", "id", F.explode(F.split("line", " ")).alias("word"))
+             .withColumn("hash", F.xxhash64("word")))
+    both = F.lit(1 << HALF | 1)
+    counts = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(both)).alias(f"ones_{bit}") for bit in range(HALF)]
+    counted = words.groupBy("row", "doc_id", "line_no", "id").agg(F.count("*").alias("words"), *counts)
+
+    def majority(bit: int) -> Column:
+        ones = F.shiftrightunsigned(f"ones_{bit % HALF}", bit - bit % HALF).bitwiseAND(F.lit((1 << HALF) - 1))
+        return F.shiftleft((ones * 2 > F.col("words")).cast("long"), bit)
+
+    return counted.select("doc_id", "line_no", "id", reduce(Column.bitwiseOR, map(majority, range(2 * HALF))).alias("print"))
+
+
 def shared_blocks(prints: DataFrame) -> DataFrame:
-    """(key, id, print): each line's pairs of blocks that another line has as well."""
+    """(key, print, lead): each hash's pairs of blocks that another hash has as well, with the lowest such hash."""
     def block(first: int, bits: int) -> Column:
         return F.shiftrightunsigned("print", first).bitwiseAND(F.lit((1 << bits) - 1))
 
     keys = [F.shiftleft(block(*a), 13).bitwiseOR(block(*b)).bitwiseOR(F.lit(n << 26))
             for n, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    keyed = prints.select("id", "print", F.explode(F.array(*keys)).alias("key"))
-    crowded = keyed.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct("id", "print")).alias("lead")).where("lines > 1")
-    return keyed.join(stored(crowded.drop("lines"), "shared-blocks"), "key")
+    keyed = prints.select("print", F.explode(F.array(*keys)).alias("key"))
+    crowded = keyed.groupBy("key").agg(F.min("print").alias("lead"), F.max("print").alias("last")).where("lead < last")
+    return keyed.join(stored(crowded.drop("last"), "shared-blocks"), "key")
 
 
 def _near(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
 
 
-def similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of line ids whose edit similarity is high enough."""
     pairs = stored(pairs, "line-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(document_lines(documents).select("id", "line").join(stored(needed, "paired-lines"), "id", "left_semi")
+    texts = stored(lines.select("id", "line").join(stored(needed, "paired-lines"), "id", "left_semi")
                    .dropDuplicates(["id"]), "line-texts")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
     longest = F.greatest(F.length("line_a"), F.length("line_b"))
     allowed = F.floor(longest * (1 - LEAST_SIMILARITY) + 1e-9).cast("int")
-    near = F.expr("abs(length(line_a) - length(line_b))") <= allowed
-    return both.where(near & (F.levenshtein("line_a", "line_b") <= allowed)).select("a", "b")
+    # Beyond the allowed distance, levenshtein gives up and returns -1.
+    return both.withColumn("allowed", allowed).where("levenshtein(line_a, line_b, allowed) >= 0").select("a", "b")
+
+
+def first_links(shared: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Candidates (a, b) that tie each line to the first of its hash, and each hash to the lead of its blocks."""
+    heads = stored(firsts.groupBy("print").agg(F.min("id").alias("head")), "first-lines")
+    own = firsts.join(heads, "print").where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
+    near = stored(shared.where((F.col("print") != F.col("lead")) & _near("print", "lead"))
+                  .select("lead", "print").distinct(), "near-hashes")
+    return own.unionByName(near.join(heads.select(F.col("print").alias("lead"), F.col("head").alias("a")), "lead")
+                           .join(heads.select("print", F.col("head").alias("b")), "print").select("a", "b"))
+
+
+def remaining_links(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Candidates (a, b) between lines (id, print, root) that still lie in different groups."""
+    spans = stored(grouped.groupBy("print").agg(F.min("root").alias("low"), F.max("root").alias("high")), "hash-groups")
+    rooted = stored(shared.select("key", "print").join(spans, "print"), "grouped-blocks")
+    mixed = stored(rooted.groupBy("key").agg(F.min("low").alias("least"), F.max("high").alias("most"))
+                   .where("least < most").select("key"), "mixed-blocks")
+    open_blocks = stored(rooted.join(mixed, "key", "left_semi"), "open-blocks")
+    other = open_blocks.select("key", *[F.col(c).alias(f"{c}_b") for c in ("print", "low", "high")])
+    apart = (F.col("low") != F.col("high")) | (F.col("low") != F.col("low_b")) | (F.col("high") != F.col("high_b"))
+    near = open_blocks.join(other, "key").where((F.col("print") < F.col("print_b")) & apart & _near("print", "print_b"))
+    hashes = stored(near.select("print", "print_b").distinct()
+                    .unionByName(spans.where("low < high").select("print", F.col("print").alias("print_b"))), "near-hashes")
+    others = grouped.select(*[F.col(c).alias(f"{c}_b") for c in ("id", "print", "root")])
+    return (hashes.join(grouped, "print").join(others, "print_b").where("root <> root_b")
+            .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct())
 
 
 def line_groups(documents: DataFrame) -> DataFrame:
@@ -114,25 +126,20 @@ def line_groups(documents: DataFrame) -> DataFrame:
     left out; a null or empty text has none. Of repeated rows with one doc_id,
     each keeps the same lines.
     """
-    lines = stored(document_lines(documents).select("doc_id", "line_no", "id", simhash(F.col("line")).alias("print")), "lines")
+    texts = stored(document_lines(documents), "lines")
+    lines = stored(with_simhash(texts), "line-hashes")
     firsts = stored(lines.groupBy("id", "print").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no")).alias("first")), "distinct-lines")
-    shared = stored(shared_blocks(firsts.select("id", "print")), "line-blocks")
-    leads = shared.where((F.col("id") != F.col("lead.id")) & _near("print", "lead.print")).select(
-        F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(similar(leads, documents), "line-links")
-    groups = stored(connected_components(links), "line-groups")
-    grouped = stored(shared.join(groups, shared["id"] == groups["node"], "left")
-                     .select("key", "id", "print", F.coalesce("root", "id").alias("root")), "grouped-blocks")
-    other = grouped.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "print", "root")])
-    pairs = (grouped.join(other, "key")
-             .where((F.col("root") < F.col("root_b")) & (_near("print", "print_b")))
-             .select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct())
-    links = stored(links.unionByName(similar(pairs, documents)), "line-links")
-    groups = stored(connected_components(links), "line-groups")
-
-    rooted = firsts.join(groups, firsts["id"] == groups["node"], "left").select(
-        "id", "first", F.coalesce("root", "id").alias("root"))
+    shared = stored(shared_blocks(firsts.select("print").distinct()), "line-blocks")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        groups = stored(connected_components(links), "line-groups")
+        return stored(firsts.join(groups, firsts["id"] == groups["node"], "left").select(
+            "id", "print", "first", F.coalesce("root", "id").alias("root")), "grouped-lines")
+
+    links = stored(similar(first_links(shared, firsts), texts), "line-links")
+    more = similar(remaining_links(shared, grouped(links).select("id", "print", "root")), texts)
+    rooted = grouped(stored(links.unionByName(more), "line-links"))
     first_of = rooted.groupBy("root").agg(F.min("first").alias("group"))
     placed = stored(rooted.join(first_of, "root").select("id", "group"), "line-places")
     return lines.join(placed, "id").select(

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from slotlens.llm import (
@@ -165,3 +166,25 @@ def test_near_lines_keep_their_first_occurrence(spark):
     kept = {(r.doc_id, r.line_no): r.kept for r in
             fuzzy_lines.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert kept[1, 0] and kept[1, 1] and kept[2, 1] and not kept[2, 0] and not kept[3, 0]
+
+
+def test_line_hashes_are_the_majority_of_word_hashes(spark):
+    lines = ["one", "one two", "two one", sentence(3, 700), "wörter über straße"]
+    table = fuzzy_lines.document_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"))
+    found = {r.line_no: r.print & (1 << 64) - 1 for r in fuzzy_lines.with_simhash(table).collect()}
+    for number, line in enumerate(lines):
+        hashes = [xxhash.xxh64_intdigest(w, 42) for w in line.split()]
+        assert found[number] == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_many_variants_of_one_line_form_one_group(spark):
+    words = sentence(5, 300).split()
+    variants = [" ".join(words[:i] + ["changed"] + words[i + 1:]) for i in range(40)]
+    rows = [(i, v) for i, v in enumerate(variants)] + [(100, sentence(6, 300)), (None, None), (101, "")]
+    result = fuzzy_lines.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    prints = {i: [xxhash.xxh64_intdigest(w, 42) for w in v.split()] for i, v in enumerate(variants)}
+    prints = {i: sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hs) > len(hs)) for i, hs in prints.items()}
+    group = {i: i for i in prints}
+    for _ in prints:
+        group = {i: min(group[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 3) for i in prints}
+    assert dict(zip(result["doc_id"], result["group_doc"], strict=True)) == group | {100: 100}
