@@ -244,16 +244,18 @@ def group_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """`documents` without its text, with `print` and `component_id`, the lowest doc_id of the row's group.
+    """`documents` without its text, with `print`, `root` and `component_id`, the lowest doc_id of the row's group.
 
     Null and empty texts have fingerprint 0 and are linked like any other.
-    Repeated rows stay. A group whose ids are all null has a null component_id.
+    Repeated rows stay. A group whose ids are all null has a null component_id,
+    and groups that share their lowest doc_id share the component_id; only
+    `root`, a fingerprint of the group, tells all groups apart.
     """
     rows = stored(with_fingerprints(documents, shingle_words), "fingerprints")
     prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     roots = stored(group_fingerprints(prints.select("print"), max_bits), "fingerprint-groups")
     firsts = prints.join(roots, "print").groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    groups = stored(roots.join(firsts, "root").drop("root"), "document-groups")
+    groups = stored(roots.join(firsts, "root"), "document-groups")
     return rows.join(groups, "print")
 
 
@@ -267,7 +269,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group: that with the lowest doc_id, and only one of repeated rows."""
     marked = documents.withColumns({"text_mark": F.xxhash64("text")})
     groups = near_duplicates(marked.select("doc_id", "text_mark", "text"))
-    chosen = groups.groupBy("component_id").agg(
+    chosen = groups.groupBy("root").agg(
         F.min_by(F.struct("doc_id", "text_mark"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_mark")).alias("row"))
     same = marked["doc_id"].eqNullSafe(F.col("keep_id")) & (marked["text_mark"] == F.col("keep_mark"))
     kept = marked.join(chosen.select(F.col("row.doc_id").alias("keep_id"), F.col("row.text_mark").alias("keep_mark")),

@@ -137,6 +137,13 @@ def test_groups_do_not_depend_on_how_fingerprints_are_cut_into_blocks(spark, mon
         assert len(set(zip(found, expected.tolist(), strict=True))) == len(set(found)) == len(set(expected.tolist()))
 
 
+def test_different_texts_without_ids_or_with_one_id_all_stay(spark):
+    texts = [sentence(seed, 200) for seed in range(20, 24)]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[2]), (None, texts[3]), (None, texts[0])]
+    kept = simhash_trie.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted(zip((0, 0, 1, 1), texts, strict=True))
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     roots = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
