@@ -1,15 +1,17 @@
 """Removing lines that repeat, exactly or nearly, across all documents.
 
-Lines are compared in lower case and without punctuation. Each gets a SimHash
-of its words. Two lines are candidates if their hashes differ in three bits at
-most; cut into five blocks, such hashes agree in two blocks at least, so a join
-on pairs of blocks finds them all. Candidates are verified by edit similarity.
-Connected lines form a group, of which the first occurrence stays.
-
-Blocks are joined on distinct hashes, each of which stands for its lines. First
-all hashes that share blocks are compared with one of them only, which gathers
-the variants of a common line into groups. After that, only blocks that still
-hold several groups are looked at, and only lines of different groups are
+Lines are compared in lower case and without punctuation. Each is the set of
+its pairs of adjacent words. Of this set, several hash functions each pick the
+lowest value: two lines agree in such a value as often as their sets overlap.
+Lines that agree in all values of a key are candidates. Keys of three values
+keep apart long lines that only share common phrases; short lines, where one
+changed word changes much of the set, have keys of two values as well.
+Candidates are verified by edit similarity. Connected lines form a group, of
+which the first occurrence stays.
+
+First all lines that share keys are compared with one of them only, which
+gathers the variants of a common line into groups. After that, only keys that
+still hold several groups are looked at, and only lines of different groups are
 compared, so a common line never costs all pairs of its variants.
 
 All steps are Spark expressions and joins.
@@ -17,20 +19,15 @@ All steps are Spark expressions and joins.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlens.llm.components import connected_components
 from slotlens.llm.storage import stored
 
-MAX_BITS = 3
 LEAST_SIMILARITY = 0.8
-# (first bit, number of bits) of each block
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-HALF = 32
+KEYS = 12
+SHORT_WORDS = 12
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
@@ -41,40 +38,27 @@ def document_lines(documents: DataFrame) -> DataFrame:
             .withColumn("id", F.unhex(F.md5("line"))))
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """(doc_id, line_no, id, print): for each bit the majority among the hashes of the line's words.
+def with_keys(lines: DataFrame) -> DataFrame:
+    """(print, keys) of each distinct line: a 64-bit hash of its id, and the keys that near copies are likely to share.
 
-    A sum counts two bits at a time, one in each half of a long. Most of the
-    counting is done before the shuffle, as the words of a line lie together.
+    A line's copies have the same lowest values, so they need no removal before.
     """
-    words = (lines.withColumn("row", F.monotonically_increasing_id())
-             .select("row", "doc_id", "line_no", "id", F.explode(F.split("line", " ")).alias("word"))
-             .withColumn("hash", F.xxhash64("word")))
-    both = F.lit(1 << HALF | 1)
-    counts = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(both)).alias(f"ones_{bit}") for bit in range(HALF)]
-    counted = words.groupBy("row", "doc_id", "line_no", "id").agg(F.count("*").alias("words"), *counts)
-
-    def majority(bit: int) -> Column:
-        ones = F.shiftrightunsigned(f"ones_{bit % HALF}", bit - bit % HALF).bitwiseAND(F.lit((1 << HALF) - 1))
-        return F.shiftleft((ones * 2 > F.col("words")).cast("long"), bit)
-
-    return counted.select("doc_id", "line_no", "id", reduce(Column.bitwiseOR, map(majority, range(2 * HALF))).alias("print"))
-
-
-def shared_blocks(prints: DataFrame) -> DataFrame:
-    """(key, print, lead): each hash's pairs of blocks that another hash has as well, with the lowest such hash."""
-    def block(first: int, bits: int) -> Column:
-        return F.shiftrightunsigned("print", first).bitwiseAND(F.lit((1 << bits) - 1))
-
-    keys = [F.shiftleft(block(*a), 13).bitwiseOR(block(*b)).bitwiseOR(F.lit(n << 26))
-            for n, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    keyed = prints.select("print", F.explode(F.array(*keys)).alias("key"))
+    words = F.split("line", " ")
+    pairs = F.zip_with(F.concat(F.array(F.lit("")), words), F.concat(words, F.array(F.lit(""))), lambda a, b: F.xxhash64(a, b))
+    hashed = lines.select("id", (F.size(words) <= SHORT_WORDS).alias("short"), F.explode(pairs).alias("pair"))
+    lowest = [F.min(F.xxhash64("pair", F.lit(n))).alias(f"low_{n}") for n in range(3 * KEYS)]
+    picked = hashed.groupBy("id", "short").agg(*lowest)
+    threes = [F.xxhash64(F.lit(n), *[f"low_{3 * n + i}" for i in range(3)]) for n in range(KEYS)]
+    twos = [F.xxhash64(F.lit(KEYS + n), *[f"low_{3 * n + i}" for i in range(2)]) for n in range(KEYS)]
+    return picked.select(F.xxhash64("id").alias("print"),
+                         F.when(F.col("short"), F.array(*threes, *twos)).otherwise(F.array(*threes)).alias("keys"))
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """(key, print, lead): each line's keys that another line has as well, with the lowest such line."""
+    keyed = keys.select("print", F.explode("keys").alias("key"))
     crowded = keyed.groupBy("key").agg(F.min("print").alias("lead"), F.max("print").alias("last")).where("lead < last")
-    return keyed.join(stored(crowded.drop("last"), "shared-blocks"), "key")
-
-
-def _near(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_BITS
+    return keyed.join(stored(crowded.drop("last"), "shared-keys"), "key")
 
 
 def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -92,11 +76,10 @@ def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def first_links(shared: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Candidates (a, b) that tie each line to the first of its hash, and each hash to the lead of its blocks."""
+    """Candidates (a, b) that tie each line to the first of its hash, and each hash to the lead of its keys."""
     heads = stored(firsts.groupBy("print").agg(F.min("id").alias("head")), "first-lines")
     own = firsts.join(heads, "print").where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
-    near = stored(shared.where((F.col("print") != F.col("lead")) & _near("print", "lead"))
-                  .select("lead", "print").distinct(), "near-hashes")
+    near = stored(shared.where("print <> lead").select("lead", "print").distinct(), "near-hashes")
     return own.unionByName(near.join(heads.select(F.col("print").alias("lead"), F.col("head").alias("a")), "lead")
                            .join(heads.select("print", F.col("head").alias("b")), "print").select("a", "b"))
 
@@ -104,13 +87,13 @@ def first_links(shared: DataFrame, firsts: DataFrame) -> DataFrame:
 def remaining_links(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     """Candidates (a, b) between lines (id, print, root) that still lie in different groups."""
     spans = stored(grouped.groupBy("print").agg(F.min("root").alias("low"), F.max("root").alias("high")), "hash-groups")
-    rooted = stored(shared.select("key", "print").join(spans, "print"), "grouped-blocks")
+    rooted = stored(shared.select("key", "print").join(spans, "print"), "grouped-keys")
     mixed = stored(rooted.groupBy("key").agg(F.min("low").alias("least"), F.max("high").alias("most"))
-                   .where("least < most").select("key"), "mixed-blocks")
-    open_blocks = stored(rooted.join(mixed, "key", "left_semi"), "open-blocks")
-    other = open_blocks.select("key", *[F.col(c).alias(f"{c}_b") for c in ("print", "low", "high")])
+                   .where("least < most").select("key"), "mixed-keys")
+    open_keys = stored(rooted.join(mixed, "key", "left_semi"), "open-keys")
+    other = open_keys.select("key", *[F.col(c).alias(f"{c}_b") for c in ("print", "low", "high")])
     apart = (F.col("low") != F.col("high")) | (F.col("low") != F.col("low_b")) | (F.col("high") != F.col("high_b"))
-    near = open_blocks.join(other, "key").where((F.col("print") < F.col("print_b")) & apart & _near("print", "print_b"))
+    near = open_keys.join(other, "key").where((F.col("print") < F.col("print_b")) & apart)
     hashes = stored(near.select("print", "print_b").distinct()
                     .unionByName(spans.where("low < high").select("print", F.col("print").alias("print_b"))), "near-hashes")
     others = grouped.select(*[F.col(c).alias(f"{c}_b") for c in ("id", "print", "root")])
@@ -127,10 +110,10 @@ def line_groups(documents: DataFrame) -> DataFrame:
     each keeps the same lines.
     """
     texts = stored(document_lines(documents), "lines")
-    lines = stored(with_simhash(texts), "line-hashes")
-    firsts = stored(lines.groupBy("id", "print").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no")).alias("first")), "distinct-lines")
-    shared = stored(shared_blocks(firsts.select("print").distinct()), "line-blocks")
+    firsts = stored(texts.groupBy("id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no")).alias("first"))
+        .withColumn("print", F.xxhash64("id")), "distinct-lines")
+    shared = stored(shared_keys(stored(with_keys(texts), "line-keys")), "line-keys")
 
     def grouped(links: DataFrame) -> DataFrame:
         groups = stored(connected_components(links), "line-groups")
@@ -142,6 +125,6 @@ def line_groups(documents: DataFrame) -> DataFrame:
     rooted = grouped(stored(links.unionByName(more), "line-links"))
     first_of = rooted.groupBy("root").agg(F.min("first").alias("group"))
     placed = stored(rooted.join(first_of, "root").select("id", "group"), "line-places")
-    return lines.join(placed, "id").select(
+    return texts.join(placed, "id").select(
         "doc_id", "line_no", F.col("group.doc_id").alias("group_doc"), F.col("group.line_no").alias("group_line"),
         (F.col("doc_id").eqNullSafe(F.col("group.doc_id")) & (F.col("line_no") == F.col("group.line_no"))).alias("kept"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -175,13 +176,57 @@ def test_near_lines_keep_their_first_occurrence(spark):
     assert kept[1, 0] and kept[1, 1] and kept[2, 1] and not kept[2, 0] and not kept[3, 0]
 
 
-def test_line_hashes_are_the_majority_of_word_hashes(spark):
+def test_line_keys_come_from_the_lowest_hashes_of_word_pairs(spark):
     lines = ["one", "one two", "two one", sentence(3, 700), "wörter über straße"]
-    table = fuzzy_lines.document_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"))
-    found = {r.line_no: r.print & (1 << 64) - 1 for r in fuzzy_lines.with_simhash(table).collect()}
-    for number, line in enumerate(lines):
-        hashes = [xxhash.xxh64_intdigest(w, 42) for w in line.split()]
-        assert found[number] == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    table = fuzzy_lines.document_lines(spark.createDataFrame([(1, "\n".join(lines * 2))], "doc_id long, text string"))
+    found = {r.print: r["keys"] for r in fuzzy_lines.with_keys(table).collect()}
+
+    def chained(*parts):
+        seed = 42
+        for p in parts:
+            seed = xxhash.xxh64_intdigest(p if isinstance(p, bytes) else (p & (1 << size(p)) - 1).to_bytes(size(p) // 8, "little"), seed)
+        return seed - (seed >> 63 << 64)
+
+    def size(number):
+        return 32 if 0 <= number < 1000 else 64  # Spark hashes int literals in four bytes
+
+    assert len(found) == len(lines)
+    for line in lines:
+        words = [b"", *line.encode().split(), b""]
+        pairs = [chained(a, b) for a, b in zip(words, words[1:], strict=False)]
+        low = [min(chained(p, n) for p in pairs) for n in range(3 * fuzzy_lines.KEYS)]
+        keys = [chained(n, *low[3 * n:3 * n + 3]) for n in range(fuzzy_lines.KEYS)]
+        if len(words) - 2 <= fuzzy_lines.SHORT_WORDS:
+            keys += [chained(fuzzy_lines.KEYS + n, *low[3 * n:3 * n + 2]) for n in range(fuzzy_lines.KEYS)]
+        assert found[chained(hashlib.md5(line.encode()).digest())] == keys
+
+
+def edit_distance(a: str, b: str) -> int:
+    row = np.arange(len(b) + 1)
+    other = np.array([ord(c) for c in b])
+    for i, c in enumerate(a, 1):
+        best = np.concatenate([[i], np.minimum(row[1:] + 1, row[:-1] + (other != ord(c)))])
+        row = np.minimum.accumulate(best - np.arange(len(best))) + np.arange(len(best))
+    return int(row[-1])
+
+
+def test_lines_of_all_lengths_find_their_near_copies(spark):
+    # Made-up lines, each with a copy in which one word has an added letter and, from 12 words on, another word is replaced.
+    rows, pairs = [], 400
+    for n in range(pairs):
+        words = sentence(1000 + n, 5 + n % 56).split()
+        copy = list(words)
+        copy[n % len(copy)] += "x"
+        if len(copy) >= 12:
+            copy[n * 7 % len(copy)] = "changed"
+        line, near = " ".join(words), " ".join(copy)
+        assert edit_distance(line, near) <= 0.2 * max(len(line), len(near))
+        rows += [(2 * n, line), (2 * n + 1, near)]
+    groups = {r.doc_id: r.group_doc for r in
+              fuzzy_lines.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(groups[2 * n] == 2 * n for n in range(pairs))
+    found = sum(groups[2 * n + 1] == 2 * n for n in range(pairs)) / pairs
+    assert found >= 0.98, found
 
 
 def test_many_variants_of_one_line_form_one_group(spark):
@@ -189,9 +234,5 @@ def test_many_variants_of_one_line_form_one_group(spark):
     variants = [" ".join(words[:i] + ["changed"] + words[i + 1:]) for i in range(40)]
     rows = [(i, v) for i, v in enumerate(variants)] + [(100, sentence(6, 300)), (None, None), (101, "")]
     result = fuzzy_lines.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
-    prints = {i: [xxhash.xxh64_intdigest(w, 42) for w in v.split()] for i, v in enumerate(variants)}
-    prints = {i: sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hs) > len(hs)) for i, hs in prints.items()}
-    group = {i: i for i in prints}
-    for _ in prints:
-        group = {i: min(group[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 3) for i in prints}
-    assert dict(zip(result["doc_id"], result["group_doc"], strict=True)) == group | {100: 100}
+    assert all(edit_distance(variants[0], v) <= 0.2 * len(v) for v in variants)
+    assert dict(zip(result["doc_id"], result["group_doc"], strict=True)) == dict.fromkeys(range(40), 0) | {100: 100}
