@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.llm import (
     decontaminate,
+    fill_middle,
+    filter_audit,
     fuzzy_lines,
     language_codes,
     licenses,
@@ -17,6 +19,7 @@ from slotlens.llm import (
     source_mix,
     token_files,
     warc,
+    window_packing,
 )
 
 SHARDS = 24
@@ -75,3 +78,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, from a model learnt on four fifths of them."""
     return language_codes.document_languages(_table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged for fill-in-the-middle training, as digests."""
+    return fill_middle.rearranged_documents(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences. TOKENIZER_DIR names the tokenizers' folder."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return window_packing.packed_pieces(_table(spark, folder, "documents"), ranks)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, per source."""
+    return filter_audit.document_filter_audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
