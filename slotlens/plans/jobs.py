@@ -6,19 +6,23 @@ rows; jobs that write tables write them before they return.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlens.operators import analyses as A
-from slotlens.operators import calendar, model, risk
+from slotlens.operators import calendar, forecast, model, patient_history, reminders, risk, waitlist
 from slotlens.operators import kpis as K
 from slotlens.operators import opportunities as O
 from slotlens.operators import profiling as P
 from slotlens.operators import validation as V
 from slotlens.operators.cleaning import appointments_clean as _clean
 from slotlens.operators.cleaning import dedupe_bookings as _dedupe
+from slotlens.operators.cleaning import slot_dimension
 from slotlens.operators.facts import slot_fact as _fact
 from slotlens.plans import report_run
+from slotlens.plans.patient_reach import PatientReach
 from slotlens.schemas import APPOINTMENTS_RAW
 from slotlens.sources import catalog, csv, parquet
 from slotlens.sources.workspace import output_folder
@@ -29,6 +33,14 @@ def _clean_of(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(load_tables(spark, folder))
 
 
+def _stored_clean(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Clean bookings written once, for jobs that read them several times."""
+    path = output_folder(spark, f"{name}/clean", fresh=True)
+    clean = _clean_of(spark, folder)
+    parquet.write_table(clean, path)
+    return spark.read.schema(clean.schema).parquet(path)
+
+
 def _fact_of(spark: SparkSession, folder: str) -> DataFrame:
     return _fact(load_tables(spark, folder))
 
@@ -412,3 +424,49 @@ def clinic_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
 def doctor_blocked_capacity(spark: SparkSession, folder: str) -> DataFrame:
     """Blocked slots per doctor and month with the bookings still on them."""
     return K.doctor_blocked_capacity(_fact_of(spark, folder))
+
+
+# What a patient's other bookings say about one.
+
+def patient_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean booking with its patient's attendance as known when it was booked."""
+    return patient_history.patient_history_features(_stored_clean(spark, folder, "patient_history_features"))
+
+
+def missed_visit_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed visits made up for later, and the revenue won back, by clinic and specialty."""
+    return patient_history.missed_visit_recovery(_stored_clean(spark, folder, "missed_visit_recovery"))
+
+
+def patient_booking_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits that overlap another visit of the same patient."""
+    return patient_history.patient_booking_conflicts(_stored_clean(spark, folder, "patient_booking_conflicts"))
+
+
+def rebooking_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """What follows each missed visit: further missed ones, and how the chain ends."""
+    return patient_history.rebooking_chains(_stored_clean(spark, folder, "rebooking_chains"))
+
+
+def patient_reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated patients per clinic and span of months, from monthly summaries stored on the way."""
+    reach = PatientReach(spark, output_folder(spark, "patient_reach", fresh=True))
+    reach.store(_clean_of(spark, folder))
+    return reach.by_period()
+
+
+# Planning the coming days.
+
+def waitlist_slot_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting bookings that could move forward to slots that would stay unused."""
+    return waitlist.waitlist_slot_plan(slot_dimension(load_tables(spark, folder)), _stored_clean(spark, folder, "waitlist_slot_plan"))
+
+
+def daily_reminder_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten bookings that each clinic should confirm before each day."""
+    return reminders.daily_reminder_list(_clean_of(spark, folder))
+
+
+def booking_demand_forecast(spark: SparkSession, folder: str, forecast_from: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Expected bookings per clinic, specialty and day from a date on, beside the actual ones."""
+    return forecast.booking_demand_forecast(_fact_of(spark, folder), forecast_from)
