@@ -45,7 +45,9 @@ def with_keys(lines: DataFrame) -> DataFrame:
     """
     words = F.split("line", " ")
     pairs = F.zip_with(F.concat(F.array(F.lit("")), words), F.concat(words, F.array(F.lit(""))), lambda a, b: F.xxhash64(a, b))
-    hashed = lines.select("id", (F.size(words) <= SHORT_WORDS).alias("short"), F.explode(pairs).alias("pair"))
+    # The pairs get a projection of their own, or each row of the explode would split its line again.
+    hashed = (lines.select("id", (F.size(words) <= SHORT_WORDS).alias("short"), pairs.alias("pairs"))
+              .select("id", "short", F.explode("pairs").alias("pair")))
     lowest = [F.min(F.xxhash64("pair", F.lit(n))).alias(f"low_{n}") for n in range(3 * KEYS)]
     picked = hashed.groupBy("id", "short").agg(*lowest)
     threes = [F.xxhash64(F.lit(n), *[f"low_{3 * n + i}" for i in range(3)]) for n in range(KEYS)]
