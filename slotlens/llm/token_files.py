@@ -31,7 +31,9 @@ from slotlens.sources.workspace import output_folder
 
 END_ID = 2
 CACHED_WORDS = 1_000_000
-WORDS_AT_ONCE = 10_000
+WORDS_AT_ONCE = 1_000
+# Stands between words that are encoded together. Its token occurs in no other word.
+SEPARATOR = "\x01"
 IDS_PER_BLOCK = 1 << 20
 BYTES_PER_PARTITION = 64 << 20
 
@@ -85,12 +87,24 @@ class TextEncoder:
         return [np.array(e.ids, self.kind).tobytes() for i in range(0, len(texts), WORDS_AT_ONCE)
                 for e in self.tokenizer.encode_batch_fast(texts[i:i + WORDS_AT_ONCE], add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The same as `encode` for words without white space or separator, as one text for many words, which is faster."""
+        separator, found = np.frombuffer(self.encode([SEPARATOR])[0], self.kind), []
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            line = f" {SEPARATOR} ".join([*words[i:i + WORDS_AT_ONCE], ""])
+            ids = np.frombuffer(self.encode([line])[0], self.kind)
+            ends = (np.flatnonzero(ids == separator) * ids.itemsize).tolist()
+            data = ids.tobytes()
+            found += [data[a:b] for a, b in zip([0, *(end + ids.itemsize for end in ends)], ends, strict=False)]
+        return found
+
     def learn(self, words: list[bytes]) -> None:
         """Adds words to those known; a full stop or comma after a letter or digit is a token of its own."""
         ends = [w[-1:] if w[-1:] in (b".", b",") and w[-2:-1].isalnum() else b"" for w in words]
         bare = [w[:len(w) - len(end)] for w, end in zip(words, ends, strict=True)]
-        new = list({*bare, b".", b","}.difference(self.known))
-        self.known.update(zip(new, self.encode([w.decode() for w in new]), strict=True))
+        new = [w.decode() for w in {*bare, b".", b","}.difference(self.known)]
+        for encode, some in ((self.encode_words, [w for w in new if SEPARATOR not in w]), (self.encode, [w for w in new if SEPARATOR in w])):
+            self.known.update(zip([w.encode() for w in some], encode(some), strict=True))
         self.known.update((w, self.known[b] + self.known[end]) for w, b, end in zip(words, bare, ends, strict=True) if end)
 
     def encode_texts(self, texts: list[bytes]) -> Iterator[bytes]:
