@@ -49,7 +49,7 @@ def item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return texts.mapInArrow(cut, "item_id string, window binary").distinct()
 
 
-def build_automaton(windows: Iterable[tuple[bytes, list[str]]]) -> ahocorasick.Automaton:
+def build_automaton(windows: Iterable[tuple[bytes, list[str | None]]]) -> ahocorasick.Automaton:
     """The automaton holds each window with a space on either side, so that it matches whole words only.
 
     It works on bytes, written as the characters of the same number.
@@ -62,7 +62,7 @@ def build_automaton(windows: Iterable[tuple[bytes, list[str]]]) -> ahocorasick.A
     return automaton
 
 
-def find_windows(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[tuple[int, int, list[str]]]]:
+def find_windows(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[tuple[int, int, list[str | None]]]]:
     """The number of words in `text` and (first word, end word, items) of every window that occurs in it."""
     words = plain_words(text)
     if not words or not len(automaton):
@@ -91,6 +91,12 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
     windows to several; the documents are then read once for each of them.
     """
     columns = [c for c in documents.columns if c.lower() not in ("n_words", "hits")]
+    return marked_rows(documents, columns, benchmark, window_words, letters_per_automaton).select("row.*", "n_words", "hits")
+
+
+def marked_rows(documents: DataFrame, columns: list[str], benchmark: DataFrame, window_words: int = WINDOW_WORDS,
+                letters_per_automaton: int = LETTERS_PER_AUTOMATON) -> DataFrame:
+    """(row, n_words, hits), where row holds `columns` of each document."""
     windows = stored(item_windows(benchmark, window_words), "benchmark-windows")
     letters = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 0
     parts = letters // letters_per_automaton + 1
@@ -122,12 +128,12 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame,
 
     for part in range(parts):
         own = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
-        patterns = own.groupBy("window").agg(F.collect_list(F.coalesce("item_id", F.lit(""))).alias("items")).collect()
-        automaton = build_automaton((bytes(p.window), sorted(p.items)) for p in patterns)
+        patterns = own.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("item_id"))).alias("items")).collect()
+        automaton = build_automaton((bytes(p.window), [item.item_id for item in p["items"]]) for p in patterns)
         marked = marked.mapInArrow(scan(spark.sparkContext.broadcast(pickle.dumps(automaton))), schema)
         if part + 1 < parts:
             marked = stored(marked, "benchmark-hits")
-    return marked.select("row.*", "n_words", "hits")
+    return marked.select("row", "n_words", "hits")
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -138,7 +144,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     marked = mark_benchmark_passages(documents.select("doc_id", "text"), benchmark)
     covered = F.array_distinct(F.flatten(F.transform(
         "hits", lambda h: F.sequence(h.first_word, h.end_word - 1))))
-    items = F.array_sort(F.array_distinct(F.filter(F.transform("hits", lambda h: h.item_id), lambda i: i != "")))
+    items = F.array_sort(F.array_distinct(F.filter(F.transform("hits", lambda h: h.item_id), lambda i: i.isNotNull())))
     return (marked.select("doc_id", "n_words", F.size(covered).cast("long").alias("n_hit"), items.alias("items"))
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
@@ -147,4 +153,4 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs."""
-    return mark_benchmark_passages(documents, benchmark).where(F.size("hits") == 0).select(*documents.columns)
+    return marked_rows(documents, documents.columns, benchmark).where(F.size("hits") == 0).select("row.*")

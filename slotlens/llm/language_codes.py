@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+PREDICTED = ("lang_pred", "score", "ambiguous")
 BUCKETS = 1 << 16
 SAMPLE_PER_LANGUAGE = 2_000
 AMBIGUOUS_MARGIN = 0.02
@@ -169,8 +170,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     score 0. Existing columns with these names are replaced; all others pass
     through and play no part.
     """
-    added = ("lang_pred", "score", "ambiguous")
-    columns = [c for c in documents.columns if c.lower() not in added]
+    columns = [c for c in documents.columns if c.lower() not in PREDICTED]
+    return predicted_rows(documents, columns, model).select("row.*", *PREDICTED)
+
+
+def predicted_rows(documents: DataFrame, columns: list[str], model: LanguageModel) -> DataFrame:
+    """(row, lang_pred, score, ambiguous), where row holds `columns` of each document."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), "text")
 
@@ -180,12 +185,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             best, score, close = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(best, pa.string()), pa.array(score, pa.float64()),
-                 pa.array(close, pa.bool_())], ["row", *added])
+                 pa.array(close, pa.bool_())], ["row", *PREDICTED])
 
     schema = rows.drop("text").schema
-    for name, kind in zip(added, ("string", "double", "boolean"), strict=True):
+    for name, kind in zip(PREDICTED, ("string", "double", "boolean"), strict=True):
         schema = schema.add(name, kind)
-    return rows.mapInArrow(predict, schema).select("row.*", *added)
+    return rows.mapInArrow(predict, schema)
 
 
 def held_out() -> Column:
@@ -203,5 +208,5 @@ def document_languages(documents: DataFrame) -> DataFrame:
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose language is clear. Texts without letters and ambiguous ones go."""
     model = fit_language_model(documents.where(~held_out()))
-    return (identify_languages(documents, model)
-            .where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select(*documents.columns))
+    return (predicted_rows(documents, documents.columns, model)
+            .where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select("row.*"))

@@ -266,12 +266,15 @@ def document_components(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group: that with the lowest doc_id, and only one of repeated rows."""
-    marked = documents.withColumns({"text_mark": F.xxhash64("text")})
-    groups = near_duplicates(marked.select("doc_id", "text_mark", "text"))
+    """One document of each group: that with the lowest doc_id, and only one of repeated rows.
+
+    Of rows with the same doc_id in one group, the one with the lowest hash of its columns stays.
+    """
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    marked = documents.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64(*columns).alias("mark"))
+    groups = near_duplicates(marked.select(F.col("id").alias("doc_id"), "mark", F.col("row.text").alias("text")))
     chosen = groups.groupBy("root").agg(
-        F.min_by(F.struct("doc_id", "text_mark"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_mark")).alias("row"))
-    same = marked["doc_id"].eqNullSafe(F.col("keep_id")) & (marked["text_mark"] == F.col("keep_mark"))
-    kept = marked.join(chosen.select(F.col("row.doc_id").alias("keep_id"), F.col("row.text_mark").alias("keep_mark")),
-                       same, "left_semi")
-    return kept.dropDuplicates(["doc_id", "text_mark"]).select(*documents.columns)
+        F.min_by(F.struct("doc_id", "mark"), F.struct(F.col("doc_id").isNull(), "doc_id", "mark")).alias("kept"))
+    kept = chosen.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.mark").alias("kept_mark"))
+    same = marked["id"].eqNullSafe(kept["kept_id"]) & (marked["mark"] == kept["kept_mark"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["id", "mark"]).select("row.*")

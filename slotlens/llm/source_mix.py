@@ -122,12 +122,14 @@ def whole_copies(cap: int):
 def mixed_copies(sizes: DataFrame, share: float = 1.5, cap: int = 2) -> DataFrame:
     """`sizes` (with doc_id, source, size) and the added source_size, target and copies.
 
+    A column `tie` may tell apart documents of equal id and size.
+
     Documents without words are taken once. Repeated rows are documents of
     their own. Null ids and null sources are values like any other. An empty
     table gives an empty result.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    mark = F.xxhash64("doc_id", "size")
+    mark = F.xxhash64("doc_id", "size", *[c for c in sizes.columns if c == "tie"])
     rows = stored(sizes.withColumn("source_key", key).withColumn("mark", mark)
                   .withColumn("bucket", F.pmod("mark", F.lit(BUCKETS))), "mix-sizes")
     buckets = stored(rows.groupBy("source_key", "size", "bucket").agg(F.count("*").alias("in_bucket")), "mix-buckets")
@@ -150,22 +152,21 @@ def mixed_copies(sizes: DataFrame, share: float = 1.5, cap: int = 2) -> DataFram
             .select(*sizes.columns, "source_size", "target", "copies"))
 
 
-def with_sizes(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(SPACE_WORD)), F.lit(0)).cast("long"))
+def word_count() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(SPACE_WORD)), F.lit(0)).cast("long")
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
     """One row per document: its size, its source's size and target, and the words the mix takes."""
-    sizes = with_sizes(documents).select("doc_id", "source", "size")
+    sizes = documents.select("doc_id", "source", word_count().alias("size"))
     return mixed_copies(sizes).select("doc_id", "size", "source_size", "target",
                                       (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def take_mix(documents: DataFrame) -> DataFrame:
     """The documents of the mix: each row as often as the mix takes it, maybe never."""
-    columns = documents.columns
-    packed = with_sizes(documents).select(
-        "doc_id", "source", "size", F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
+    packed = documents.select("doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("tie"),
+                              F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     return (mixed_copies(packed).where("copies > 0")
             .select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row"))
             .select("row.*"))

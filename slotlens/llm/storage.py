@@ -27,7 +27,13 @@ def filesystem(path: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     if "://" not in path:
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_uri(path: str) -> str:
+    """Arrow knows one name for S3, Hadoop several."""
+    scheme, _, rest = path.partition("://")
+    return f"s3://{rest}" if scheme in ("s3a", "s3n") else path
 
 
 def new_file(folder: str, stem: str, suffix: str) -> str:

@@ -132,6 +132,8 @@ def read_records(source: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
             http = b""
             while left and not http.endswith(b"\r\n\r\n"):
                 line = source.readline(left)
+                if not line:  # the archive is cut off
+                    left = 0
                 http, left = http + line, left - len(line)
             http_size = int(next((x.partition(b":")[2] for x in http.split(b"\r\n")
                                   if x.lower().startswith(b"content-length:")), 0))
@@ -141,7 +143,8 @@ def read_records(source: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
                  int(fields["refers-to-page-id"]) if "refers-to-page-id" in fields else None)
         if kind == "revisit":  # length and digest are those of the payload referred to
             source.read(left)
-            yield *known, 0, True, http_size, fields["warc-payload-digest"].removeprefix("sha1:"), b""
+            digest = fields.get("warc-payload-digest")
+            yield *known, 0, True, http_size, digest and digest.removeprefix("sha1:"), b""
         else:
             size, chunk = 0, 0
             while True:
@@ -160,7 +163,9 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data:
     """The payloads in `archives` (a column `archive` with paths), a row per chunk, as in CHUNKS.
 
     An empty payload and a revisit have one empty chunk. A revisit gives the
-    length and digest of the payload that it refers to. Without data, the
+    length and digest of the payload that it refers to; the digest is null if
+    the archive does not state it. Of a record that is cut off, the part that
+    exists is returned. Without data, the
     column `data` is null and the bytes stay in the task that reads them.
     """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
