@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +34,13 @@ from slotlens.sources.workspace import output_folder
 END_ID = 2
 CACHED_WORDS = 1_000_000
 WORDS_AT_ONCE = 1_000
+TEXTS_AT_ONCE = 100
 # Stands between words that are encoded together. Its token occurs in no other word.
 SEPARATOR = "\x01"
+# Ends a word for the quick encoding. In lower-case text it occurs nowhere else.
+WORD_END = "A"
+# Characters that all Unicode versions since 2007 class alike, and no special tokens.
+SAFE_WORDS = regex.compile(r"(?:[\x02-;=-\u0523]|<(?!\|))*")
 IDS_PER_BLOCK = 1 << 20
 BYTES_PER_PARTITION = 64 << 20
 
@@ -75,51 +82,87 @@ def splits_words(description: str) -> bool:
     return first.get("behavior") == "Removed" and punctuation in kept and r"\s" not in kept.replace(punctuation, "")
 
 
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is visible, else one from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class QuickWords:
+    """The BPE of a lower-casing tokenizer with marked word ends, run by the faster tiktoken library.
+
+    That library knows no word ends, so each word gets a letter for it that
+    lower-case text cannot hold.
+    """
+
+    def __init__(self, description: dict):
+        import tiktoken
+        self.pattern = regex.compile(description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        suffix, byte_of = description["model"]["end_of_word_suffix"], byte_characters()
+        ranks = {bytes(byte_of[c] for c in token.removesuffix(suffix)) + WORD_END.encode() * token.endswith(suffix): rank
+                 for token, rank in description["model"]["vocab"].items()}
+        self.encoding = tiktoken.Encoding("words", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
+
+    @staticmethod
+    def fits(description: dict) -> bool:
+        steps = [step["type"] for step in (description.get("normalizer") or {}).get("normalizers", [])]
+        return steps == ["NFC", "Replace", "Lowercase"] and bool(description["model"].get("end_of_word_suffix"))
+
+    def encode(self, line: str) -> list[int]:
+        # Python alone lower-cases a sigma by its place in the word.
+        lower = (line if line.isascii() else unicodedata.normalize("NFC", line).replace("Σ", "σ")).lower()
+        return self.encoding.encode_ordinary("".join(f"{piece}{WORD_END} " for piece in self.pattern.findall(lower)))
+
+
 class TextEncoder:
     """Ids of texts as bytes. Where the tokenizer allows it, each distinct word is encoded only once."""
 
     def __init__(self, path: str, kind: str):
         self.tokenizer, self.kind = load_tokenizer(path), kind
-        self.by_word = splits_words(self.tokenizer.to_str())
+        description = self.tokenizer.to_str()
+        self.by_word = splits_words(description)
+        self.quick = QuickWords(json.loads(description)) if self.by_word and QuickWords.fits(json.loads(description)) else None
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for i in range(0, len(texts), WORDS_AT_ONCE)
                 for e in self.tokenizer.encode_batch_fast(texts[i:i + WORDS_AT_ONCE], add_special_tokens=False)]
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The same as `encode` for words without white space or separator, as one text for many words, which is faster."""
-        separator, found = np.frombuffer(self.encode([SEPARATOR])[0], self.kind), []
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The same as `encode` for words without white space, as one text for many words where that gives the same ids."""
         for i in range(0, len(words), WORDS_AT_ONCE):
-            line = f" {SEPARATOR} ".join([*words[i:i + WORDS_AT_ONCE], ""])
-            ids = np.frombuffer(self.encode([line])[0], self.kind)
-            ends = (np.flatnonzero(ids == separator) * ids.itemsize).tolist()
-            data = ids.tobytes()
-            found += [data[a:b] for a, b in zip([0, *(end + ids.itemsize for end in ends)], ends, strict=False)]
-        return found
-
-    def learn(self, words: list[bytes]) -> None:
-        """Adds words to those known; a full stop or comma after a letter or digit is a token of its own."""
-        ends = [w[-1:] if w[-1:] in (b".", b",") and w[-2:-1].isalnum() else b"" for w in words]
-        bare = [w[:len(w) - len(end)] for w, end in zip(words, ends, strict=True)]
-        new = [w.decode() for w in {*bare, b".", b","}.difference(self.known)]
-        for encode, some in ((self.encode_words, [w for w in new if SEPARATOR not in w]), (self.encode, [w for w in new if SEPARATOR in w])):
-            self.known.update(zip([w.encode() for w in some], encode(some), strict=True))
-        self.known.update((w, self.known[b] + self.known[end]) for w, b, end in zip(words, bare, ends, strict=True) if end)
+            some = words[i:i + WORDS_AT_ONCE]
+            if self.quick is None:
+                yield from self.encode(some)
+            elif SAFE_WORDS.fullmatch("".join(some)):
+                yield from self.encode_together(some)
+            else:
+                safe = [SAFE_WORDS.fullmatch(w) is not None for w in some]
+                together = self.encode_together([w for w, quick in zip(some, safe, strict=True) if quick])
+                alone = iter(self.encode([w for w, quick in zip(some, safe, strict=True) if not quick]))
+                yield from (next(together if quick else alone) for quick in safe)
+
+    def encode_together(self, words: list[str]) -> Iterator[bytes]:
+        ids = np.array(self.quick.encode("".join([f"{w} {SEPARATOR} " for w in words])), self.kind)
+        ends = np.flatnonzero(ids == self.quick.encode(SEPARATOR)[0]) * ids.itemsize
+        data, start = ids.tobytes(), 0
+        for end in ends.tolist():
+            yield data[start:end]
+            start = end + ids.itemsize
 
     def encode_texts(self, texts: list[bytes]) -> Iterator[bytes]:
         if not self.by_word:
             yield from self.encode([t.decode() for t in texts])
             return
-        for text in texts:
-            words = text.split()
-            new = list({*words}.difference(self.known))
-            if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    new = list({*words})
-                self.learn(new)
-            yield b"".join(map(self.known.__getitem__, words))
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [text.split() for text in texts[i:i + TEXTS_AT_ONCE]]
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            new = list(set().union(*split).difference(self.known))
+            self.known.update(zip(new, self.encode_words([w.decode() for w in new]), strict=True))
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 @cache

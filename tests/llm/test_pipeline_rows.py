@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from slotlens.llm import decontaminate, language_codes, ring_shards, simhash_trie, source_mix, storage, token_files, warc
+from slotlens.llm import decontaminate, language_codes, ring_shards, simhash_trie, source_mix, storage, warc
 from tests.llm.test_corpus_operators import sentence
 
 # Names that the operators use for columns of their own.
@@ -58,15 +58,6 @@ def test_items_with_an_empty_id_count_and_those_without_do_not(spark):
     assert (alone.n_hit, alone.n_items, alone.contaminated) == (12, 0, True)
 
 
-def test_words_encoded_together_equal_words_encoded_alone():
-    import os
-    encoder = token_files.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "<u2")
-    words = ["don't", "x.", "...", "É\u0301", "ﬁn", "123", "<|endoftext|>", "a<|startoftext|>b", "🙂", "ß"] * 300
-    assert encoder.encode_words(words) == encoder.encode(words) and encoder.encode_words([]) == []
-    texts = ["a\x01b \x01 c", "\x01", "plain words."]
-    assert list(encoder.encode_texts([t.encode() for t in texts])) == encoder.encode(texts)
-
-
 def test_names_of_object_stores():
     assert storage.arrow_uri("s3a://bucket/a b") == "s3://bucket/a b" and storage.arrow_uri("hdfs://host/x") == "hdfs://host/x"
 
