@@ -113,13 +113,14 @@ def access_opportunities(specialty_perf: DataFrame) -> DataFrame:
     return rules()[3].apply(specialty_perf)
 
 
-def all_opportunities(fact: DataFrame, min_appointments: int = 500, min_available: int = 120,
-                      below: float = 0.65) -> DataFrame:
-    """The four rules stacked, from one aggregation of the fact."""
+def all_opportunities(fact: DataFrame | None = None, min_appointments: int = 500, min_available: int = 120,
+                      below: float = 0.65, parts: DataFrame | None = None) -> DataFrame:
+    """The four rules stacked, from one aggregation of the fact, or from `parts`, its result."""
     keys: list[str] = []
     for grain_keys in GRAIN_KEYS.values():
         keys += [k for k in grain_keys if k not in keys]
-    parts = kpis.action_partials(fact)
+    if parts is None:
+        parts = kpis.action_partials(fact)
     rolled = parts.groupingSets([list(k) for k in GRAIN_KEYS.values()], *keys).agg(
         *[F.sum(c).alias(c) for c in M.PARTIAL_COLUMNS], F.grouping_id(*keys).alias("_gid"))
     grain = None

@@ -21,6 +21,7 @@ from slotlens.operators.cleaning import appointments_clean as _clean
 from slotlens.operators.cleaning import dedupe_bookings as _dedupe
 from slotlens.operators.cleaning import slot_dimension
 from slotlens.operators.facts import slot_fact as _fact
+from slotlens.operators.facts import slot_fact_from_clean
 from slotlens.plans import report_run
 from slotlens.plans.patient_reach import PatientReach
 from slotlens.schemas import APPOINTMENTS_RAW
@@ -28,6 +29,8 @@ from slotlens.sources import catalog, csv, parquet
 from slotlens.sources.workspace import output_folder
 from slotlens.tables import load_tables
 
+FORECAST_FROM = dt.date(2025, 12, 1)
+
 
 def _clean_of(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(load_tables(spark, folder))
@@ -350,11 +353,17 @@ def save_tables_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_sql_views(spark: SparkSession, folder: str) -> DataFrame:
-    """The six reporting views registered by name; row counts queried through SQL."""
-    t = load_tables(spark, folder)
-    fact = _fact(t)
+    """The six reporting views registered by name; row counts queried through SQL.
+
+    Clean bookings and the fact are written once, and all views read them.
+    """
+    clean = _stored_clean(spark, folder, "register_sql_views")
+    path = output_folder(spark, "register_sql_views/slot_fact", fresh=True)
+    built = slot_fact_from_clean(slot_dimension(load_tables(spark, folder)), clean)
+    parquet.write_table(built, path, partition_by="month_start")
+    fact = spark.read.schema(built.schema).parquet(path).select(*built.columns)
     catalog.register_views({
-        "v_appointments_clean": _clean(t),
+        "v_appointments_clean": clean,
         "v_slot_fact": fact,
         "v_monthly_kpis": K.monthly_kpis(fact),
         "v_specialty_performance": K.specialty_performance(fact),
@@ -467,6 +476,6 @@ def daily_reminder_list(spark: SparkSession, folder: str) -> DataFrame:
     return reminders.daily_reminder_list(_clean_of(spark, folder))
 
 
-def booking_demand_forecast(spark: SparkSession, folder: str, forecast_from: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
-    """Expected bookings per clinic, specialty and day from a date on, beside the actual ones."""
-    return forecast.booking_demand_forecast(_fact_of(spark, folder), forecast_from)
+def booking_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected bookings per clinic, specialty and day from `FORECAST_FROM` on, beside the actual ones."""
+    return forecast.booking_demand_forecast(_fact_of(spark, folder), FORECAST_FROM)

@@ -82,9 +82,9 @@ def run_report(spark: SparkSession, folder: str, out: str, parallel: int = 4) ->
                     partition_by="month_start").select(*FACT_COLUMNS)
 
     monthly = K.monthly_kpis(fact)
-    parts = K.action_partials(fact)
+    parts = _written(spark, K.action_partials(fact), f"{out}/partials/actions")
     specialty = K.specialty_performance(parts=parts)
-    opportunities = O.all_opportunities(fact)
+    opportunities = _written(spark, O.all_opportunities(parts=parts), f"{out}/partials/opportunities")
     views = {
         "v_monthly_kpis": monthly,
         "v_specialty_performance": specialty,
