@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+SAMPLE_PARTS = 64
 PREDICTED = ("lang_pred", "score", "ambiguous")
 BUCKETS = 1 << 16
 SAMPLE_PER_LANGUAGE = 2_000
@@ -106,9 +107,11 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PE
     """
     usable = labelled.where("text is not null and lang is not null")
     mark = F.xxhash64("text")
-    ranked = usable.select("lang", mark.alias("mark")).distinct().withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("mark")))
-    chosen = ranked.where(F.col("rank") <= sample_per_language).select("lang", "mark")
+    chosen = usable.select("lang", mark.alias("mark")).distinct()
+    # The lowest of each part of a language first, so that no task gets a whole language.
+    for group in (Window.partitionBy("lang", F.pmod("mark", F.lit(SAMPLE_PARTS))), Window.partitionBy("lang")):
+        chosen = (chosen.withColumn("rank", F.row_number().over(group.orderBy("mark")))
+                  .where(F.col("rank") <= sample_per_language).select("lang", "mark"))
     sample = (usable.select("lang", "text", mark.alias("mark")).join(F.broadcast(chosen), ["lang", "mark"])
               .dropDuplicates(["lang", "mark"]).select("lang", "text"))
 

@@ -254,7 +254,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     rows = stored(with_fingerprints(documents, shingle_words), "fingerprints")
     prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     roots = stored(group_fingerprints(prints.select("print"), max_bits), "fingerprint-groups")
-    firsts = prints.join(roots, "print").groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    # Stored, so that the join with it can split the fingerprints of a large group over tasks.
+    firsts = stored(prints.join(roots, "print").groupBy("root").agg(F.min("first_doc").alias("component_id")), "group-firsts")
     groups = stored(roots.join(firsts, "root"), "document-groups")
     return rows.join(groups, "print")
 
