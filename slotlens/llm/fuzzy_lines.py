@@ -9,16 +9,22 @@ changed word changes much of the set, have keys of two values as well.
 Candidates are verified by edit similarity. Connected lines form a group, of
 which the first occurrence stays.
 
-First all lines that share keys are compared with one of them only, which
-gathers the variants of a common line into groups. After that, only keys that
-still hold several groups are looked at, and only lines of different groups are
-compared, so a common line never costs all pairs of its variants.
+First each line is compared with one other line only, which gathers the variants
+of a common line into groups. After that, only keys that still hold several
+groups are looked at, and only lines of different groups are compared: all of
+them under a key of few lines, otherwise each with some lines drawn from the key,
+in turns that draw more each, until a turn finds nothing more. So a
+common key does not cost all pairs of its lines.
+
+Edits are counted in letters, and in words where a line has more than LONG_WORDS.
 
 All steps are Spark expressions and joins.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +32,21 @@ from slotlens.llm.components import connected_components
 from slotlens.llm.storage import stored
 
 LEAST_SIMILARITY = 0.8
-KEYS = 12
+HASHES = 18
+# The hash functions of each key. Every function serves two keys, and no two keys have more than one in common.
+KEY_HASHES = [range(n, n + 3) for n in range(0, HASHES, 3)] + [range(n, HASHES, HASHES // 3) for n in range(HASHES // 3)]
 SHORT_WORDS = 12
+LONG_WORDS = 60
+FEW_LINES = 8
+
+# Everything between words except single spaces, which already are as they should be.
+BETWEEN_WORDS = r"[^a-z0-9 \p{L}\p{N}][^a-z0-9\p{L}\p{N}]*| [^a-z0-9\p{L}\p{N}]+"
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, id): every line with a word, normalised; id is a 128-bit hash of the line."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    plain = F.trim(F.regexp_replace(F.lower("raw"), r"[^\p{L}\p{N}]+", " "))
+    plain = F.trim(F.regexp_replace(F.lower("raw"), BETWEEN_WORDS, " "))
     return (lines.select("doc_id", F.col("line_no").cast("long"), plain.alias("line")).where("line <> ''")
             .withColumn("id", F.unhex(F.md5("line"))))
 
@@ -43,15 +56,18 @@ def with_keys(lines: DataFrame) -> DataFrame:
 
     A line's copies have the same lowest values, so they need no removal before.
     """
-    words = F.split("line", " ")
-    pairs = F.zip_with(F.concat(F.array(F.lit("")), words), F.concat(words, F.array(F.lit(""))), lambda a, b: F.xxhash64(a, b))
-    # The pairs get a projection of their own, or each row of the explode would split its line again.
-    hashed = (lines.select("id", (F.size(words) <= SHORT_WORDS).alias("short"), pairs.alias("pairs"))
-              .select("id", "short", F.explode("pairs").alias("pair")))
-    lowest = [F.min(F.xxhash64("pair", F.lit(n))).alias(f"low_{n}") for n in range(3 * KEYS)]
-    picked = hashed.groupBy("id", "short").agg(*lowest)
-    threes = [F.xxhash64(F.lit(n), *[f"low_{3 * n + i}" for i in range(3)]) for n in range(KEYS)]
-    twos = [F.xxhash64(F.lit(KEYS + n), *[f"low_{3 * n + i}" for i in range(2)]) for n in range(KEYS)]
+    # Zipped word pairs are hashed within generated code, which a lambda over the array is not.
+    edge, words = F.array(F.lit("")), F.split("line", " ")
+    split = lines.select("id", (F.size(words) <= SHORT_WORDS).alias("short"), words.alias("words"))
+    pairs = F.arrays_zip(F.concat(edge, "words").alias("left"), F.concat("words", edge).alias("right"))
+    hashed = (split.select("id", "short", F.explode(pairs).alias("pair"))
+              .select("id", "short", F.xxhash64("pair.left", "pair.right").alias("pair")))
+    picked = hashed.groupBy("id", "short").agg(*[F.min(F.xxhash64("pair", F.lit(n))).alias(f"low_{n}") for n in range(HASHES)])
+
+    def keys_of(size: int, first: int) -> list[Column]:
+        return [F.xxhash64(F.lit(first + n), *[f"low_{i}" for i in low[:size]]) for n, low in enumerate(KEY_HASHES)]
+
+    threes, twos = keys_of(3, 0), keys_of(2, len(KEY_HASHES))
     return picked.select(F.xxhash64("id").alias("print"),
                          F.when(F.col("short"), F.array(*threes, *twos)).otherwise(F.array(*threes)).alias("keys"))
 
@@ -63,43 +79,79 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return keyed.join(stored(crowded.drop("last"), "shared-keys"), "key")
 
 
+def as_letters(words: Column) -> Column:
+    """The words as a string with one character for each, by which edits in words can be counted."""
+    codes = F.transform(words, lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 19)) + (1 << 16)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+
+def within_edits(a: Column, b: Column) -> Column:
+    """Whether the edit similarity of two strings is high enough."""
+    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - LEAST_SIMILARITY) + 1e-9).cast("int")
+    # Beyond the allowed distance, levenshtein gives up and returns -1.
+    return F.call_function("levenshtein", a, b, allowed) >= 0
+
+
 def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of line ids whose edit similarity is high enough."""
     pairs = stored(pairs, "line-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    words = F.split("line", " ")
+    # A line similar to a long one has words enough for `coded` as well.
+    coded = F.when(F.size(words) >= LEAST_SIMILARITY * LONG_WORDS, as_letters(words))
     texts = stored(lines.select("id", "line").join(stored(needed, "paired-lines"), "id", "left_semi")
-                   .dropDuplicates(["id"]), "line-texts")
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"))
-    longest = F.greatest(F.length("line_a"), F.length("line_b"))
-    allowed = F.floor(longest * (1 - LEAST_SIMILARITY) + 1e-9).cast("int")
-    # Beyond the allowed distance, levenshtein gives up and returns -1.
-    return both.withColumn("allowed", allowed).where("levenshtein(line_a, line_b, allowed) >= 0").select("a", "b")
-
-
-def first_links(shared: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Candidates (a, b) that tie each line to the first of its hash, and each hash to the lead of its keys."""
+                   .dropDuplicates(["id"])
+                   .select("id", F.when(F.size(words) <= LONG_WORDS, F.col("line")).alias("line"), coded.alias("coded")),
+                   "line-texts")
+    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), F.col("coded").alias("coded_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"), F.col("coded").alias("coded_b")), "b"))
+    by_letter = F.col("line_a").isNotNull() & F.col("line_b").isNotNull()
+    return both.where(F.when(by_letter, within_edits(F.col("line_a"), F.col("line_b")))
+                      .otherwise(within_edits(F.col("coded_a"), F.col("coded_b")))).select("a", "b")
+
+
+def first_pairs(shared: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Candidates (a, b) that tie each line to the first of its hash, and each hash to the lowest lead of its keys."""
     heads = stored(firsts.groupBy("print").agg(F.min("id").alias("head")), "first-lines")
     own = firsts.join(heads, "print").where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
-    near = stored(shared.where("print <> lead").select("lead", "print").distinct(), "near-hashes")
+    near = stored(shared.where("print <> lead").groupBy("print").agg(F.min("lead").alias("lead")), "near-hashes")
     return own.unionByName(near.join(heads.select(F.col("print").alias("lead"), F.col("head").alias("a")), "lead")
                            .join(heads.select("print", F.col("head").alias("b")), "print").select("a", "b"))
 
 
-def remaining_links(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Candidates (a, b) between lines (id, print, root) that still lie in different groups."""
+def open_keys(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """(key, print, lines): the lines of each key that holds several groups, and their number."""
     spans = stored(grouped.groupBy("print").agg(F.min("root").alias("low"), F.max("root").alias("high")), "hash-groups")
     rooted = stored(shared.select("key", "print").join(spans, "print"), "grouped-keys")
-    mixed = stored(rooted.groupBy("key").agg(F.min("low").alias("least"), F.max("high").alias("most"))
-                   .where("least < most").select("key"), "mixed-keys")
-    open_keys = stored(rooted.join(mixed, "key", "left_semi"), "open-keys")
-    other = open_keys.select("key", *[F.col(c).alias(f"{c}_b") for c in ("print", "low", "high")])
-    apart = (F.col("low") != F.col("high")) | (F.col("low") != F.col("low_b")) | (F.col("high") != F.col("high_b"))
-    near = open_keys.join(other, "key").where((F.col("print") < F.col("print_b")) & apart)
-    hashes = stored(near.select("print", "print_b").distinct()
-                    .unionByName(spans.where("low < high").select("print", F.col("print").alias("print_b"))), "near-hashes")
-    others = grouped.select(*[F.col(c).alias(f"{c}_b") for c in ("id", "print", "root")])
-    return (hashes.join(grouped, "print").join(others, "print_b").where("root <> root_b")
+    mixed = stored(rooted.groupBy("key").agg(F.min("low").alias("least"), F.max("high").alias("most"), F.count("*").alias("lines"))
+                   .where("least < most").select("key", "lines"), "mixed-keys")
+    return stored(rooted.join(mixed, "key").select("key", "print", "lines"), "open-keys")
+
+
+def picked_lines(keys: DataFrame, turn: int) -> DataFrame:
+    """(key, other): lines of each key, drawn by hash. One in the first turn, then 8, then 32."""
+    drawn = [F.min_by("print", F.xxhash64("print", F.lit(turn), F.lit(n))).alias(f"n{n}") for n in range(min(8 ** turn, 32))]
+    picks = keys.groupBy("key").agg(*drawn)
+    return stored(picks.select("key", F.explode(F.array_distinct(F.array(*picks.columns[1:]))).alias("other")), "picked-lines")
+
+
+def next_pairs(keys: DataFrame, grouped: DataFrame, turn: int) -> DataFrame:
+    """Candidates (a, b) among lines (id, print, root) that share a key but lie in different groups.
+
+    Keys of few lines give all such pairs, in the first turn. Of other keys, each
+    turn draws some lines, and gives their pairs with the lines of other groups.
+    """
+    many = keys.where(F.col("lines") > FEW_LINES)
+    near = many.join(picked_lines(many, turn), "key").where("print <> other").select("print", "other")
+    if turn == 0:
+        few = keys.where(F.col("lines") <= FEW_LINES)
+        same = grouped.groupBy("print").count().where("count > 1").select("print", F.col("print").alias("other"))
+        near = (near.unionByName(same).unionByName(few.join(few.select("key", F.col("print").alias("other")), "key")
+                                                   .where("print < other").select("print", "other")))
+    near = stored(near.select(F.least("print", "other").alias("print"), F.greatest("print", "other").alias("other")).distinct(),
+                  "near-hashes")
+    others = grouped.select(F.col("print").alias("other"), F.col("id").alias("id_b"), F.col("root").alias("root_b"))
+    return (near.join(grouped, "print").join(others, "other").where("root <> root_b")
             .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct())
 
 
@@ -122,9 +174,17 @@ def line_groups(documents: DataFrame) -> DataFrame:
         return stored(firsts.join(groups, firsts["id"] == groups["node"], "left").select(
             "id", "print", "first", F.coalesce("root", "id").alias("root")), "grouped-lines")
 
-    links = stored(similar(first_links(shared, firsts), texts), "line-links")
-    more = similar(remaining_links(shared, grouped(links).select("id", "print", "root")), texts)
-    rooted = grouped(stored(links.unionByName(more), "line-links"))
+    links = stored(similar(first_pairs(shared, firsts), texts), "line-links")
+    rooted = grouped(links)
+    keys = shared
+    for turn in count():
+        keys = open_keys(keys, rooted)
+        more = stored(similar(next_pairs(keys, rooted.select("id", "print", "root"), turn), texts), "line-links")
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        rooted = grouped(links)
+        keys = keys.where(F.col("lines") > FEW_LINES)
     first_of = rooted.groupBy("root").agg(F.min("first").alias("group"))
     placed = stored(rooted.join(first_of, "root").select("id", "group"), "line-places")
     return texts.join(placed, "id").select(

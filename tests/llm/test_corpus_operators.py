@@ -194,10 +194,11 @@ def test_line_keys_come_from_the_lowest_hashes_of_word_pairs(spark):
     for line in lines:
         words = [b"", *line.encode().split(), b""]
         pairs = [chained(a, b) for a, b in zip(words, words[1:], strict=False)]
-        low = [min(chained(p, n) for p in pairs) for n in range(3 * fuzzy_lines.KEYS)]
-        keys = [chained(n, *low[3 * n:3 * n + 3]) for n in range(fuzzy_lines.KEYS)]
+        low = [min(chained(p, n) for p in pairs) for n in range(18)]
+        threes = [low[n:n + 3] for n in range(0, 18, 3)] + [low[n::6] for n in range(6)]
+        keys = [chained(n, *three) for n, three in enumerate(threes)]
         if len(words) - 2 <= fuzzy_lines.SHORT_WORDS:
-            keys += [chained(fuzzy_lines.KEYS + n, *low[3 * n:3 * n + 2]) for n in range(fuzzy_lines.KEYS)]
+            keys += [chained(12 + n, *three[:2]) for n, three in enumerate(threes)]
         assert found[chained(hashlib.md5(line.encode()).digest())] == keys
 
 
@@ -236,3 +237,22 @@ def test_many_variants_of_one_line_form_one_group(spark):
     result = fuzzy_lines.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
     assert all(edit_distance(variants[0], v) <= 0.2 * len(v) for v in variants)
     assert dict(zip(result["doc_id"], result["group_doc"], strict=True)) == dict.fromkeys(range(40), 0) | {100: 100}
+
+
+def test_long_lines_are_compared_word_by_word(spark):
+    words = sentence(7, 5000).split()
+    near = [w for i, w in enumerate(words) if i % 12] + ["ending"]
+    far = [w if i % 3 else f"{w}x" for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))]
+    lines = spark.createDataFrame(rows, "id int, line string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a int, b int")
+    assert [tuple(r) for r in fuzzy_lines.similar(pairs, lines).collect()] == [(1, 2)]
+
+
+def test_keys_of_few_lines_give_all_pairs_and_others_those_of_a_drawn_line(spark):
+    grouped = spark.createDataFrame([(i, i, i // 2) for i in range(50)], "id long, print long, root long")
+    keys = spark.createDataFrame([(1, i, 5) for i in range(5)] + [(2, i, 40) for i in range(10, 50)], "key long, print long, lines long")
+    found = [(r.a, r.b) for r in fuzzy_lines.next_pairs(keys, grouped, 0).collect()]
+    assert sorted(p for p in found if p[0] < 10) == [(a, b) for a in range(5) for b in range(a + 1, 5) if a // 2 != b // 2]
+    drawn = [set(p) for p in found if p[0] >= 10]
+    assert len(drawn) == 38 and len(set.intersection(*drawn)) == 1
