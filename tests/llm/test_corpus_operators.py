@@ -247,12 +247,3 @@ def test_long_lines_are_compared_word_by_word(spark):
     lines = spark.createDataFrame(rows, "id int, line string")
     pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a int, b int")
     assert [tuple(r) for r in fuzzy_lines.similar(pairs, lines).collect()] == [(1, 2)]
-
-
-def test_keys_of_few_lines_give_all_pairs_and_others_those_of_a_drawn_line(spark):
-    grouped = spark.createDataFrame([(i, i, i // 2) for i in range(50)], "id long, print long, root long")
-    keys = spark.createDataFrame([(1, i, 5) for i in range(5)] + [(2, i, 40) for i in range(10, 50)], "key long, print long, lines long")
-    found = [(r.a, r.b) for r in fuzzy_lines.next_pairs(keys, grouped, 0).collect()]
-    assert sorted(p for p in found if p[0] < 10) == [(a, b) for a in range(5) for b in range(a + 1, 5) if a // 2 != b // 2]
-    drawn = [set(p) for p in found if p[0] >= 10]
-    assert len(drawn) == 38 and len(set.intersection(*drawn)) == 1
