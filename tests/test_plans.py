@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from slotlens.operators import cleaning, joins
 from slotlens.operators import opportunities as O
-from slotlens.operators.cleaning import appointments_clean, dedupe_bookings
+from slotlens.operators.cleaning import appointments_clean, dedupe_bookings, slot_dimension
 from slotlens.operators.facts import slot_fact
 from slotlens.operators.joins import lookup_join
 from slotlens.tables import load_tables
@@ -89,3 +90,25 @@ def test_hot_keys_take_the_broadcast_branch(spark):
     assert left.count() == facts.count()
     text = plan_text(split)
     assert "BroadcastHashJoin" in text and "LeftAnti" in text and "LeftSemi" in text
+
+
+def test_facts_with_hot_keys_are_computed_once(spark):
+    facts = spark.range(3001).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    dim = spark.range(3).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    joined = lookup_join(facts, dim, "k", small=False, hot_rows=100, key_source=spark.range(3000).select((F.col("id") % 3).alias("k")))
+    assert plan_text(joined).count("Range (0, 3001,") == 1
+    assert joined.where("w = 10 * k").count() == 3001
+
+
+def test_slots_are_shuffled_without_names(tables):
+    lines = plan_text(slot_dimension(tables)).split("\n")
+    shuffle = next(i for i, line in enumerate(lines) if "hashpartitioning(slot_id" in line)
+    assert not any("BroadcastHashJoin" in line for line in lines[shuffle:])
+
+
+def test_large_tables_give_the_same_bookings_and_slots(tables, monkeypatch):
+    expected = [Counter(tuple(r) for r in build(tables).collect()) for build in (appointments_clean, slot_fact)]
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(cleaning, "FEW_SLOTS", 0)
+    assert cleaning.small_dimensions(tables) == set()
+    assert [Counter(tuple(r) for r in build(tables).collect()) for build in (appointments_clean, slot_fact)] == expected
