@@ -22,10 +22,15 @@ from slotlens.streaming.results import MonthlyKpiTable, NoShowByTimeTable
 from slotlens.tables import Tables
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw feed under `source` as a stream with its declared schema, in file order."""
+def feed_stream(spark: SparkSession, source: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """The raw feed under `source` as a stream with its declared schema, in file order.
+
+    A micro-batch takes all files that have arrived, up to `batch_bytes`. Each one
+    runs a dozen jobs and recomputes the months it changed, so their number must
+    not depend on how many files the feed happens to be delivered in.
+    """
     return (spark.readStream.schema(APPOINTMENTS_RAW)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(source))
 
 
