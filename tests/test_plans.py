@@ -106,6 +106,15 @@ def test_slots_are_shuffled_without_names(tables):
     assert not any("BroadcastHashJoin" in line for line in lines[shuffle:])
 
 
+def test_large_tables_are_dealt_by_their_number_of_rows(tables, monkeypatch):
+    """A task's share of the slots must not grow with the table."""
+    monkeypatch.setattr(cleaning, "FEW_SLOTS", 0)
+    monkeypatch.setattr(joins, "TASK_ROWS", 1000)
+    tasks = -(-tables.slots.count() // 1000)
+    assert tasks > 8
+    assert f"hashpartitioning(slot_id, {tasks})" in plan_text(slot_dimension(tables))
+
+
 def test_large_tables_give_the_same_bookings_and_slots(tables, monkeypatch):
     expected = [Counter(tuple(r) for r in build(tables).collect()) for build in (appointments_clean, slot_fact)]
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
