@@ -21,6 +21,13 @@ from slotlens.sources.workspace import shared_folder
 VISIT_ORDER = ("slot_start", "slot_id", "appointment_id", "booked_at")
 NOT_REBOOKED = "not_rebooked"
 
+# The columns of the clean bookings that each report reads.
+HISTORY_COLUMNS = (*BOOKING_KEY, "slot_start", "slot_date", "is_no_show", "is_attended")
+RECOVERY_COLUMNS = (*BOOKING_KEY, "clinic_id", "clinic_name", "specialty_id", "specialty_name", "slot_start", "slot_date",
+                    "appointment_status", "expected_fee", "is_attended", "revenue_lost")
+CONFLICT_COLUMNS = ("patient_id", "slot_id", "clinic_id", "doctor_id", "slot_start", "slot_end", "is_cancelled")
+CHAIN_COLUMNS = (*BOOKING_KEY, "specialty_id", "slot_start", "slot_date", "appointment_status")
+
 
 def is_missed() -> Column:
     """A visit that the patient did not keep and that was lost to others: no-show or late cancellation."""

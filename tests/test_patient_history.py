@@ -8,7 +8,10 @@ from decimal import Decimal
 import pytest
 
 from slotlens.operators import patient_history as H
+from slotlens.plans import jobs
 from slotlens.schemas import CLEAN_BOOKINGS
+from slotlens.sources.workspace import output_folder
+from tests.conftest import scale_dir
 
 D = Decimal
 
@@ -84,3 +87,13 @@ def test_a_long_chain_without_end(spark, clean):
 def test_no_bookings_give_no_rows(clean):
     for report in (H.patient_history_features, H.missed_visit_recovery, H.patient_booking_conflicts, H.rebooking_chains):
         assert report(clean.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name, columns", [
+    ("patient_booking_conflicts", H.CONFLICT_COLUMNS),
+])
+def test_only_the_columns_of_a_report_are_stored_for_it(spark, clean, name, columns):
+    report = getattr(H, name)
+    assert sorted(map(str, report(clean.select(*columns)).collect())) == sorted(map(str, report(clean).collect()))
+    getattr(jobs, name)(spark, scale_dir("sf0.001"))
+    assert spark.read.parquet(f"{output_folder(spark, name)}/clean/*").columns == list(columns)
