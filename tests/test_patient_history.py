@@ -93,6 +93,7 @@ def test_no_bookings_give_no_rows(clean):
     ("patient_booking_conflicts", H.CONFLICT_COLUMNS),
     ("rebooking_chains", H.CHAIN_COLUMNS),
     ("patient_history_features", H.HISTORY_COLUMNS),
+    ("missed_visit_recovery", H.RECOVERY_COLUMNS),
 ])
 def test_only_the_columns_of_a_report_are_stored_for_it(spark, clean, name, columns):
     report = getattr(H, name)
