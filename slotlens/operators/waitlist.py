@@ -9,6 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotlens.schemas import BOOKING_KEY
+
+# The columns of the clean bookings that the plan reads.
+BOOKING_COLUMNS = (*BOOKING_KEY, "clinic_id", "specialty_id", "doctor_id", "slot_date", "is_cancelled")
+
 PLAN = ("appointment_id bigint, slot_id bigint, patient_id bigint, booked_at timestamp_ntz, "
         "new_slot_id bigint, new_doctor_id bigint, new_slot_start timestamp_ntz, days_saved int")
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from slotlens.operators import forecast, waitlist
 from slotlens.operators.cleaning import appointments_clean, slot_dimension
 from slotlens.operators.facts import slot_fact
+from slotlens.plans import jobs
 from slotlens.plans.patient_reach import PatientReach
+from slotlens.sources.workspace import output_folder
 from slotlens.tables import load_tables
 from tests.conftest import scale_dir
 
@@ -89,3 +91,8 @@ def test_reach_is_close_to_the_exact_number_for_every_span(spark, tables, tmp_pa
         exact = len(set().union(*[patients[k] for k in months]))
         assert abs(r.approx_patients - exact) <= 0.05 * exact
     clean.unpersist()
+
+
+def test_only_the_columns_of_the_plan_are_stored_for_it(spark):
+    jobs.waitlist_slot_plan(spark, scale_dir("sf0.001"))
+    assert spark.read.parquet(f"{output_folder(spark, 'waitlist_slot_plan')}/clean/*").columns == list(waitlist.BOOKING_COLUMNS)
