@@ -37,6 +37,11 @@ def test_channel_spellings(spark):
         "unknown", "unknown", "unknown", "unknown"]
 
 
+def test_a_spelling_is_folded_once_per_row(spark):
+    status = spark.range(1).select(F.col("id").cast("string").alias("v")).select(S.standardize_status("v").alias("c"))
+    assert status._jdf.queryExecution().analyzed().toString().count("translate(") == 1
+
+
 def test_payment_and_reason(spark):
     assert _map(spark, [" Paid ", "", "  ", None, "Deposit_Retained"], S.clean_payment_status) == [
         "paid", "unknown", "unknown", "unknown", "deposit_retained"]
