@@ -11,7 +11,8 @@ keeps every group, so nothing is dropped for lateness.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,20 +46,23 @@ def run_booking_stream(raw_stream: DataFrame, store: BookingStore, checkpoint: s
     """
     # Dimension tables are static for the run: check once which can be broadcast.
     small = small_dimensions(tables) if tables is not None else None
-    if monthly is not None:
-        if tables is None:
-            raise ValueError("monthly measures need the slot and dimension tables")
-        try:
-            raw_stream.sparkSession.read.parquet(monthly.path)
-        except AnalysisException:
-            monthly.refresh(store, tables, small=small)
+    if monthly is not None and tables is None:
+        raise ValueError("monthly measures need the slot and dimension tables")
+    if monthly is not None and not available_now and not monthly.exists():
+        monthly.refresh(store, tables, small=small)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         months = store.merge(batch, tables, small)
+        reports = []
         if monthly is not None:
-            monthly.refresh(store, tables, months, small)
+            # The first batch fills in all slot months, also those without bookings.
+            reports.append(lambda: monthly.refresh(store, tables, months if monthly.exists() else None, small))
         if by_time is not None:
-            by_time.refresh(store, months)
+            reports.append(lambda: by_time.refresh(store, months))
+        # The reports depend on the store alone, so neither waits for the other.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for report in [pool.submit(refresh) for refresh in reports]:
+                report.result()
 
     writer = (raw_stream.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint)
@@ -67,4 +71,6 @@ def run_booking_stream(raw_stream: DataFrame, store: BookingStore, checkpoint: s
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        if monthly is not None and not monthly.exists():  # nothing has arrived yet
+            monthly.refresh(store, tables, small=small)
     return query

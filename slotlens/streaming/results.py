@@ -61,6 +61,13 @@ class MonthlyKpiTable:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        try:
+            self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return False
+        return True
+
     def refresh(self, store: BookingStore, tables: Tables, months: Months | None = None,
                 small: set[str] | None = None) -> None:
         """Recompute `months` (all slot months when None) and replace their partitions."""
